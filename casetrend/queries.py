@@ -15,6 +15,8 @@ from casetrend.plans import country as country_plans
 from casetrend.plans import county as county_plans
 from casetrend.plans import daily as daily_plans
 from casetrend.plans import exports as export_plans
+from casetrend.plans import models as model_plans
+from casetrend.plans import reconcile as reconcile_plans
 from casetrend.plans import state as state_plans
 from casetrend.sources.storage import run_folder
 from casetrend.sources.tables import read_table
@@ -291,9 +293,46 @@ def approx_heavy_places(spark: SparkSession, base: str, min_share: float = 0.01)
 
 
 def daily_vs_wide_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    from casetrend.plans.reconcile import daily_vs_wide_reconciliation as plan
+    return reconcile_plans.daily_vs_wide_reconciliation(
+        *_t(spark, base, "daily_reports", "country_cases", "country_deaths")
+    )
+
+
+# ------------------------------------------------------------------ models
+
+
+def approx_median_county_case_rate(spark: SparkSession, base: str) -> DataFrame:
+    return model_plans.approx_median_county_case_rate(*_t(spark, base, "county_cases", "county_deaths"))
+
+
+def state_monotone_cases(spark: SparkSession, base: str) -> DataFrame:
+    return model_plans.state_monotone_cases(*_t(spark, base, "county_cases", "county_deaths"))
+
+
+def state_similar_groups(spark: SparkSession, base: str, min_corr: float = 0.9, min_days: int = 30) -> DataFrame:
+    return model_plans.state_similar_groups(
+        *_t(spark, base, "county_cases", "county_deaths"), min_corr=min_corr, min_days=min_days
+    )
+
+
+def county_similarity_topk(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    return model_plans.county_similarity_topk(*_t(spark, base, "county_cases", "county_deaths"), k=k)
+
+
+def state_rt_estimate(spark: SparkSession, base: str) -> DataFrame:
+    return model_plans.state_rt_estimate(*_t(spark, base, "county_cases", "county_deaths"))
+
+
+def state_case_forecast(spark: SparkSession, base: str, horizon: int = 14) -> DataFrame:
+    return model_plans.state_case_forecast(*_t(spark, base, "county_cases", "county_deaths"), horizon=horizon)
+
+
+def county_curve_clusters(spark: SparkSession, base: str, k: int = 6) -> DataFrame:
+    return model_plans.county_curve_clusters(*_t(spark, base, "county_cases", "county_deaths"), k=k)
+
 
-    return plan(*_t(spark, base, "daily_reports", "country_cases", "country_deaths"))
+def state_sir_fit(spark: SparkSession, base: str) -> DataFrame:
+    return model_plans.state_sir_fit(*_t(spark, base, "county_cases", "county_deaths"))
 
 
 # ----------------------------------------------------------------- exports
