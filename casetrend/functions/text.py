@@ -30,9 +30,9 @@ def lenient_count(c: Column | str) -> Column:
     The integer part is cut out with a regular expression before the cast,
     because a plain cast of '12.0' to an integer fails (or, tried, gives NULL).
     """
-    c = _c(c)
-    digits = F.regexp_extract(c, _COUNT_PATTERN, 1)
-    return F.when(c.rlike(_COUNT_PATTERN), digits.try_cast("bigint"))
+    # regexp_extract gives '' when the whole text does not match, and ''
+    # casts to NULL, so one anchored pattern both validates and extracts.
+    return F.regexp_extract(_c(c), _COUNT_PATTERN, 1).try_cast("bigint")
 
 
 def parse_mdy_date(c: Column | str) -> Column:
@@ -48,16 +48,11 @@ def parse_report_date(c: Column | str) -> Column:
     Impossible dates such as 2/30/2020 give NULL.
     """
     c = _c(c)
-    two_digit = F.concat_ws(
-        "/",
-        F.regexp_extract(c, _MDY2, 1),
-        F.regexp_extract(c, _MDY2, 2),
-        F.concat(F.lit("20"), F.regexp_extract(c, _MDY2, 3)),
-    )
+    # Two-digit years parse with base 2000 ('yy' reads 20 as 2020).
     return (
         F.when(c.rlike(_MDY4), F.try_to_date(c, "M/d/yyyy"))
         .when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-M-d"))
-        .when(c.rlike(_MDY2), F.try_to_date(two_digit, "M/d/yyyy"))
+        .when(c.rlike(_MDY2), F.try_to_date(c, "M/d/yy"))
     )
 
 
@@ -67,17 +62,10 @@ def parse_update_time(c: Column | str) -> Column:
     'YYYY-MM-DD HH:MM:SS', 'YYYY-MM-DDTHH:MM:SS' and 'M/D/YY H:MM' (20YY).
     """
     c = _c(c)
-    mdy = F.concat(
-        F.regexp_extract(c, _TS_MDY2, 1), F.lit("/"),
-        F.regexp_extract(c, _TS_MDY2, 2), F.lit("/20"),
-        F.regexp_extract(c, _TS_MDY2, 3), F.lit(" "),
-        F.regexp_extract(c, _TS_MDY2, 4), F.lit(":"),
-        F.regexp_extract(c, _TS_MDY2, 5),
-    )
     return (
         F.when(c.rlike(_TS_SPACE), F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")))
         .when(c.rlike(_TS_T), F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss")))
-        .when(c.rlike(_TS_MDY2), F.try_to_timestamp(mdy, F.lit("M/d/yyyy H:mm")))
+        .when(c.rlike(_TS_MDY2), F.try_to_timestamp(c, F.lit("M/d/yy H:mm")))
     )
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetrend.sources.tables import spread
 from casetrend.functions.text import (
     clean_name,
     fold_name,
@@ -29,7 +30,7 @@ LATEST_COLUMNS = [
 
 def daily_reports_typed(reports: DataFrame) -> DataFrame:
     """Every report with typed day, stamp and counts, cleaned names and a validity flag."""
-    typed = reports.select(
+    typed = spread(reports).select(
         F.col("sno").cast("bigint").alias("sno"),
         parse_report_date("observation_date").alias("obs_date"),
         clean_name("province_state").alias("province"),
