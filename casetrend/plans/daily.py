@@ -99,32 +99,20 @@ def latest_per_place_day(typed: DataFrame) -> DataFrame:
 
     The place key is (country, province) after case folding, NULL province a
     value of its own. The latest report has the greatest last_update (NULL
-    lowest), ties to the greatest sno. ``max`` of a struct orders by its
-    fields in turn, so one keyed aggregation applies the rule; it is
-    associative and commutative, hence idempotent on replay and independent
-    of arrival order, and Spark combines partial maxima before the shuffle.
+    lowest), ties to the greatest sno; copies under one sno are equal, so
+    the winner is unique. The rule is a first-row-per-group window; Spark
+    plans it with a group limit on the map side, so each task ships at most
+    one row per key into the shuffle. The outcome is independent of arrival
+    order and unchanged by replaying reports.
     """
     valid = typed.filter(F.col("valid"))
-    best = F.max(
-        F.struct(
-            "last_update", "sno", "country", "province", "confirmed", "deaths", "recovered"
-        )
-    ).alias("r")
+    order = Window.partitionBy(F.lower("country"), F.lower("province"), "obs_date").orderBy(
+        F.col("last_update").desc_nulls_last(), F.col("sno").desc()
+    )
     return (
-        valid.groupBy(
-            F.lower("country").alias("_ck"), F.lower("province").alias("_pk"), "obs_date"
-        )
-        .agg(best)
-        .select(
-            F.col("r.country").alias("country"),
-            F.col("r.province").alias("province"),
-            "obs_date",
-            F.col("r.sno").alias("sno"),
-            F.col("r.last_update").alias("last_update"),
-            F.col("r.confirmed").alias("confirmed"),
-            F.col("r.deaths").alias("deaths"),
-            F.col("r.recovered").alias("recovered"),
-        )
+        valid.withColumn("_rn", F.row_number().over(order))
+        .filter(F.col("_rn") == 1)
+        .select(*LATEST_COLUMNS)
     )
 
 

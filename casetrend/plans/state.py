@@ -182,33 +182,58 @@ def new_case_anomalies(
 def cases_to_deaths_lag(cases: DataFrame, deaths: DataFrame, max_lag: int = 28, min_pairs: int = 10) -> DataFrame:
     """Per state, the lag in days at which new deaths best follow new cases.
 
-    The deaths side is repeated once per candidate lag (a fixed 0..max_lag,
-    not all pairs of days) and shifted back, so one equi-join on state and
-    day lines each case day up with its lagged death day; one aggregation
-    then gives Pearson's r per state and lag.
+    Each state's seven-day means become two date-aligned arrays (one value
+    per day of the span, so bounded). For each candidate lag L in
+    0..max_lag the case array is paired with the death array shifted by L
+    inside the row, and Pearson's r is computed from centred sums: one
+    pipeline, no self-join, and a fixed number of lags per state.
     """
     avg = state_rolling_avg_7d(cases, deaths)
-    x = avg.select("state", "date", F.col("avg_new_cases").alias("x")).filter(F.col("x").isNotNull())
-    y = avg.select(
+    per_state = avg.groupBy("state").agg(
+        F.array_sort(F.collect_list(F.struct("date", "avg_new_cases", "avg_new_deaths"))).alias("s")
+    ).select(
         "state",
-        F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag"),
-        "date",
-        F.col("avg_new_deaths").alias("y"),
-    ).filter(F.col("y").isNotNull())
-    y = y.select("state", "lag", F.date_sub("date", F.col("lag")).alias("date"), "y")
-    pairs = x.join(y, ["state", "date"])
-    per_lag = pairs.groupBy("state", "lag").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.corr("x", "y").alias("r"),
-        (F.min("x") == F.max("x")).alias("_cx"),
-        (F.min("y") == F.max("y")).alias("_cy"),
+        F.transform("s", lambda e: e["avg_new_cases"]).alias("x"),
+        F.transform("s", lambda e: e["avg_new_deaths"]).alias("y"),
+    )
+    lagged = per_state.select("state", "x", "y", F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag"))
+    n = F.size("x") - F.col("lag")
+    pairs = F.filter(
+        F.arrays_zip(
+            F.slice("x", 1, F.greatest(n, F.lit(0))).alias("a"),
+            F.slice("y", F.col("lag") + 1, F.greatest(n, F.lit(0))).alias("b"),
+        ),
+        lambda p: p["a"].isNotNull() & p["b"].isNotNull(),
     )
-    defined = per_lag.filter((F.col("pairs") >= min_pairs) & ~F.col("_cx") & ~F.col("_cy"))
-    best = defined.groupBy("state").agg(
-        F.max(F.struct(F.col("r"), (-F.col("lag")).alias("nl"), F.col("pairs"))).alias("b")
+    stats = lagged.select("state", "lag", pairs.alias("p")).select(
+        "state",
+        "lag",
+        "p",
+        F.size("p").alias("pairs"),
+        F.aggregate("p", F.lit(0.0), lambda acc, e: acc + e["a"]).alias("_sx"),
+        F.aggregate("p", F.lit(0.0), lambda acc, e: acc + e["b"]).alias("_sy"),
+        F.array_min(F.transform("p", lambda e: e["a"])).alias("_ax"),
+        F.array_max(F.transform("p", lambda e: e["a"])).alias("_bx"),
+        F.array_min(F.transform("p", lambda e: e["b"])).alias("_ay"),
+        F.array_max(F.transform("p", lambda e: e["b"])).alias("_by"),
+    )
+    mx = F.col("_sx") / F.col("pairs")
+    my = F.col("_sy") / F.col("pairs")
+    defined = (F.col("pairs") >= min_pairs) & (F.col("_ax") != F.col("_bx")) & (F.col("_ay") != F.col("_by"))
+    centred = stats.select(
+        "state",
+        "lag",
+        "pairs",
+        defined.alias("_defined"),
+        F.aggregate("p", F.lit(0.0), lambda acc, e: acc + (e["a"] - mx) * (e["b"] - my)).alias("_sxy"),
+        F.aggregate("p", F.lit(0.0), lambda acc, e: acc + (e["a"] - mx) * (e["a"] - mx)).alias("_sxx"),
+        F.aggregate("p", F.lit(0.0), lambda acc, e: acc + (e["b"] - my) * (e["b"] - my)).alias("_syy"),
     )
-    states = avg.select("state").distinct()
-    return states.join(best, "state", "left").select(
+    r = F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy"))
+    candidate = F.struct(r.alias("r"), (-F.col("lag")).alias("nl"), F.col("pairs").cast("bigint").alias("pairs"))
+    # States whose lags are all undefined keep their row, with NULLs.
+    best = centred.groupBy("state").agg(F.max(F.when(F.col("_defined"), candidate)).alias("b"))
+    return best.select(
         "state",
         (-F.col("b.nl")).cast("int").alias("best_lag"),
         F.col("b.r").alias("correlation"),

@@ -1,17 +1,10 @@
-"""Where jobs keep durable state, and versioned tables built on plain files.
+"""Where jobs keep durable state.
 
 Outputs and restartable job state live in the shared folder the session
 names in ``spark.checkpoint.dir``. When a session has none (a notebook or a
 test), a folder under the session's warehouse directory is registered as the
 checkpoint folder, so lineage cuts and job state still land on shared
 storage rather than on one machine's local disk.
-
-A ``VersionedTable`` is a folder of immutable Parquet versions plus one
-commit marker per version. A version becomes visible only after its marker
-is written, so a job stopped half-way leaves the last committed version
-intact, and re-running a step that already committed is detected and
-skipped: this is what makes batch merges and streaming ``foreachBatch``
-upserts exactly-once without a table format.
 """
 
 from __future__ import annotations
@@ -20,8 +13,7 @@ import hashlib
 import posixpath
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -54,45 +46,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return False
         raise
-
-
-class VersionedTable:
-    """Immutable Parquet versions of one table with commit markers."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _data(self, version: int) -> str:
-        return f"{self.root}/data/v={version:08d}"
-
-    def _marker(self, version: int) -> str:
-        return f"{self.root}/commits/v={version:08d}"
-
-    def committed(self) -> list[int]:
-        """Committed version numbers, ascending."""
-        if not path_exists(self.spark, f"{self.root}/commits"):
-            return []
-        rows = self.spark.read.parquet(f"{self.root}/commits").select("version").distinct().collect()
-        return sorted(r["version"] for r in rows)
-
-    def is_committed(self, version: int) -> bool:
-        return path_exists(self.spark, self._marker(version))
-
-    def latest(self) -> int | None:
-        versions = self.committed()
-        return versions[-1] if versions else None
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.latest() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(self._data(version))
-
-    def commit(self, df: DataFrame, version: int, note: str = "") -> None:
-        """Write ``df`` as ``version`` and then its marker; overwrites an uncommitted attempt."""
-        df.write.mode("overwrite").parquet(self._data(version))
-        marker = self.spark.range(1).select(
-            F.lit(version).alias("version"), F.lit(note).alias("note"), F.current_timestamp().alias("at")
-        )
-        marker.write.mode("overwrite").parquet(self._marker(version))
