@@ -46,16 +46,17 @@ def merge_partitions(
     incoming: DataFrame,
     partition: str,
     combine: Callable[[DataFrame], DataFrame],
-) -> None:
+) -> list:
     """Upsert ``incoming`` into the table at ``target``, partitioned by ``partition``.
 
     ``combine`` maps the union of touched target rows and incoming rows
-    (same columns, ``partition`` included) to the merged rows.
+    (same columns, ``partition`` included) to the merged rows. Returns the
+    partition values the step rewrote.
     """
     work_dir(spark)
+    values = partition_values(incoming, partition)
     if path_exists(spark, target):
-        touched = incoming.select(partition).distinct()
-        current = spark.read.parquet(target).join(touched, partition, "left_semi")
+        current = read_partitions(spark, target, partition, values)
         rows = current.unionByName(incoming.select(*current.columns))
     else:
         rows = incoming
@@ -66,6 +67,25 @@ def merge_partitions(
         .partitionBy(partition)
         .parquet(target)
     )
+    return values
+
+
+def partition_values(rows: DataFrame, partition: str) -> list:
+    """The distinct partition values in ``rows``: one per partition they touch.
+
+    The list is bounded by the table's partition count (months here), not by
+    the rows, so bringing it to the driver is cheap; it turns the read of
+    the target into a static partition filter the scan prunes by.
+    """
+    return sorted((r[0] for r in rows.select(partition).distinct().collect()), key=lambda v: (v is None, v))
+
+
+def read_partitions(spark: SparkSession, target: str, partition: str, values: list) -> DataFrame:
+    """Only the listed partitions of the table at ``target`` (None: the null partition)."""
+    keep = F.col(partition).isin([v for v in values if v is not None])
+    if None in values:
+        keep = keep | F.col(partition).isNull()
+    return spark.read.parquet(target).filter(keep)
 
 
 def write_part(target: str, rows: DataFrame, partition: str, value: int) -> None:

@@ -48,10 +48,13 @@ def _latest_rule(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_report_batch(spark: SparkSession, table: str, batch: DataFrame) -> None:
-    """Upsert one batch of raw daily reports into the per-place-day table."""
+def merge_report_batch(spark: SparkSession, table: str, batch: DataFrame) -> list:
+    """Upsert one batch of raw daily reports into the per-place-day table.
+
+    Returns the months (``yyyymm``) whose partitions the batch rewrote.
+    """
     latest = latest_per_place_day(daily_reports_typed(batch)).withColumn(MONTH, _month_of("obs_date"))
-    merge_partitions(spark, table, latest, MONTH, _latest_rule)
+    return merge_partitions(spark, table, latest, MONTH, _latest_rule)
 
 
 def read_place_day(spark: SparkSession, table: str) -> DataFrame:

@@ -21,9 +21,9 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrend.operators.merge import write_part
+from casetrend.operators.merge import read_partitions, write_part
 from casetrend.plans.daily import LATEST_COLUMNS, daily_reports_typed
-from casetrend.plans.incremental import merge_report_batch
+from casetrend.plans.incremental import MONTH, merge_report_batch
 from casetrend.sources.storage import path_exists, work_dir
 
 RAW_SCHEMA = (
@@ -100,14 +100,19 @@ def run_report_stream(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        merge_report_batch(session, table, batch)
-        current = session.read.parquet(table).select(*LATEST_COLUMNS)
+        months = merge_report_batch(session, table, batch)
+        # Every row the batch changed lies in the months it rewrote, so the
+        # derived steps read only those partitions, not the whole table.
+        current = read_partitions(session, table, MONTH, months).select(*LATEST_COLUMNS)
         # Revisions: current totals of every (country key, day) this batch touched.
         typed = daily_reports_typed(batch).filter(F.col("valid"))
         touched = typed.select(F.lower("country").alias("country_key"), F.col("obs_date").alias("date")).distinct()
         revised = country_day_totals(current).join(touched, ["country_key", "date"], "left_semi")
         write_part(revisions, revised, "_batch", batch_id)
-        # Alerts: places reaching the threshold that were never alerted in an earlier batch.
+        # Alerts: places reaching the threshold that were never alerted in an
+        # earlier batch. Such a place had no row at the threshold before this
+        # batch (it would have been alerted then), so all its qualifying rows
+        # are in the months just rewritten and its first day is found there.
         fresh = threshold_alerts(current, threshold)
         if path_exists(session, alerts):
             given = session.read.parquet(alerts).filter(F.col("_batch") != batch_id).select(
