@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetrend.functions.dates import date_columns, span_of
+from casetrend.functions.dates import DEFAULT_CHECKPOINTS, as_date, date_columns, span_of
 from casetrend.functions.rates import per_100k, percent
 from casetrend.operators.extremes import extreme_row
 from casetrend.operators.series import (
@@ -90,6 +90,71 @@ def state_rates(cases: DataFrame, deaths: DataFrame) -> DataFrame:
     )
 
 
+def _totals_as_of(df: DataFrame, days: list, name: str) -> list:
+    """One sum per chosen day of each row's last non-NULL cell on or before it."""
+    cols = date_columns(df)
+    known = {d for _, d in cols}
+    missing = [d.isoformat() for d in days if d not in known]
+    if missing:
+        raise ValueError(f"{name} has no day column for {', '.join(missing)}")
+    sums = []
+    for i, day in enumerate(days):
+        upto = [(c, d) for c, d in cols if d <= day]
+        value, _ = last_present([c for c, _ in upto], [d for _, d in upto])
+        sums.append(F.sum(value).alias(f"_v{i}"))
+    return sums
+
+
+def state_rates_as_of(cases: DataFrame, deaths: DataFrame, days=DEFAULT_CHECKPOINTS) -> DataFrame:
+    """Per chosen day and state: the state rates as they stood on that day.
+
+    A county row's count on day D is its last non-NULL cell on or before D,
+    so on the last day of the span the rows equal ``state_rates``; rows,
+    header handling, grouping and percentages follow ``state_rates``. All
+    days come from one scan and one aggregation per table (the scan reads no
+    day column after the latest chosen day), and the joined per-state rows
+    are then unpivoted to one row per (day, state). Meant for a handful of
+    days; ``state_daily_totals`` serves every day.
+    """
+    days = sorted({as_date(d) for d in days})
+    if not days:
+        raise ValueError("no day chosen")
+    confirmed = (
+        drop_header_rows(cases)
+        .groupBy(F.col("province_state").alias("state"))
+        .agg(*_totals_as_of(cases, days, "county_cases"))
+        .select("state", *[F.col(f"_v{i}").alias(f"_c{i}") for i in range(len(days))])
+    )
+    died = (
+        drop_header_rows(deaths)
+        .groupBy(F.col("province_state").alias("state"))
+        .agg(
+            *_totals_as_of(deaths, days, "county_deaths"),
+            F.sum(F.col("population").cast("bigint")).alias("total_pop"),
+        )
+        .select("state", "total_pop", *[F.col(f"_v{i}").alias(f"_d{i}") for i in range(len(days))])
+    )
+    per_day = F.array(*[
+        F.struct(
+            F.lit(day).alias("as_of"),
+            F.col(f"_c{i}").alias("total_confirmed"),
+            F.col(f"_d{i}").alias("total_deaths"),
+        )
+        for i, day in enumerate(days)
+    ])
+    rows = confirmed.join(died, "state").select("state", "total_pop", F.inline(per_day))
+    return rows.select(
+        "as_of",
+        "state",
+        "total_confirmed",
+        "total_deaths",
+        "total_pop",
+        percent("total_confirmed", "total_pop").alias("confirmed_over_pop"),
+        percent("total_deaths", "total_pop").alias("deaths_over_pop"),
+        percent("total_deaths", "total_confirmed").alias("deaths_over_confirmed"),
+    )
+
+
 def highest_case_rate(rates: DataFrame) -> DataFrame:
     return extreme_row(rates, "state", "confirmed_over_pop", highest=True)
 

@@ -33,6 +33,11 @@ def state_rates(spark: SparkSession, base: str) -> DataFrame:
     return county_plans.state_rates(*_t(spark, base, "county_cases", "county_deaths"))
 
 
+def state_rates_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """State rates as they stood on each of the six checkpoint days."""
+    return county_plans.state_rates_as_of(*_t(spark, base, "county_cases", "county_deaths"))
+
+
 def highest_case_rate(spark: SparkSession, base: str) -> DataFrame:
     return county_plans.highest_case_rate(state_rates(spark, base))
 

@@ -38,3 +38,17 @@ def test_allow_list_is_broadcast(spark, data_dir):
 def test_timeline_country_filter_reaches_scan(spark, data_dir):
     plan = _plan(queries.state_timeline(spark, str(data_dir / "sf0.01")))
     assert "PushedFilters: [IsNotNull(country_region), EqualTo(country_region,US)" in plan
+
+
+def test_rates_as_of_scan_stops_at_the_latest_chosen_day(spark, data_dir):
+    from casetrend.plans import county
+    from casetrend.sources.tables import read_table
+
+    base = str(data_dir / "sf0.01")
+    tables = [read_table(spark, base, n) for n in ("county_cases", "county_deaths")]
+    physical = county.state_rates_as_of(*tables, days=["2020-11-02"])._jdf.queryExecution().sparkPlan()
+    leaves = physical.collectLeaves()
+    read = [list(leaves.apply(i).requiredSchema().fieldNames()) for i in range(leaves.size())]
+    assert len(read) == 2
+    for names in read:
+        assert "d2020_11_02" in names and "d2020_11_03" not in names
