@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _q(name: str) -> str:
+def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -26,7 +26,7 @@ def _q(name: str) -> str:
 
 def series_array(columns: list[str]) -> Column:
     """The given day columns, in order, as one ``array<bigint>``."""
-    return F.expr("array(" + ", ".join(f"CAST({_q(c)} AS BIGINT)" for c in columns) + ")")
+    return F.expr("array(" + ", ".join(f"CAST({quote_name(c)} AS BIGINT)" for c in columns) + ")")
 
 
 def null_series(n: int) -> Column:
@@ -40,10 +40,10 @@ def last_present(columns: list[str], days: list[dt.date]) -> tuple[Column, Colum
     corrects itself, so this takes position, not value.
     """
     rev = list(zip(columns, days))[::-1]
-    value = F.expr("coalesce(" + ", ".join(f"CAST({_q(c)} AS BIGINT)" for c, _ in rev) + ")")
+    value = F.expr("coalesce(" + ", ".join(f"CAST({quote_name(c)} AS BIGINT)" for c, _ in rev) + ")")
     day = F.expr(
         "coalesce("
-        + ", ".join(f"CASE WHEN {_q(c)} IS NOT NULL THEN DATE'{d.isoformat()}' END" for c, d in rev)
+        + ", ".join(f"CASE WHEN {quote_name(c)} IS NOT NULL THEN DATE'{d.isoformat()}' END" for c, d in rev)
         + ")"
     )
     return value, day

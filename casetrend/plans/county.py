@@ -16,6 +16,7 @@ from casetrend.functions.dates import DEFAULT_CHECKPOINTS, as_date, date_columns
 from casetrend.functions.rates import per_100k, percent
 from casetrend.operators.extremes import extreme_row
 from casetrend.operators.series import (
+    quote_name,
     carried_forward,
     daily_change,
     explode_days,
@@ -35,18 +36,23 @@ def drop_header_rows(df: DataFrame) -> DataFrame:
 def clean_county_rows(df: DataFrame, table: str = "county table") -> DataFrame:
     """Header lines, NULL uids and exact repeats removed; one row per uid.
 
-    Rows are hash-partitioned by uid once: the de-duplication and the
-    one-row-per-uid check both run on that partitioning, and a later join on
-    uid reuses it. A uid with two different rows fails the job.
+    One aggregation by uid keeps the smallest and the largest whole row of
+    each uid; they differ exactly when the uid has two different rows, which
+    fails the job. Both are partial aggregates, so every task sends at most
+    two rows per uid into the shuffle however often a row is repeated (a
+    uid holding a third of the table costs no more than any other), and a
+    later join on uid reuses the partitioning.
     """
     rows = drop_header_rows(df).filter(F.col("uid").isNotNull())
-    unique = rows.repartition("uid").dropDuplicates()
-    per_uid = F.count(F.lit(1)).over(Window.partitionBy("uid"))
+    rest = ", ".join(quote_name(c) for c in df.columns if c != "uid")
+    per_uid = rows.groupBy("uid").agg(
+        F.expr(f"min(struct({rest}))").alias("_lo"), F.expr(f"max(struct({rest}))").alias("_hi")
+    )
     check = F.when(
-        F.col("_rows") > 1,
+        ~F.col("_lo").eqNullSafe(F.col("_hi")),
         F.raise_error(F.concat(F.lit(f"{table}: uid "), F.col("uid"), F.lit(" has differing rows"))),
     ).otherwise(F.lit(True))
-    return unique.withColumn("_rows", per_uid).filter(check).drop("_rows")
+    return per_uid.filter(check).select("uid", "_lo.*")
 
 
 # ---------------------------------------------------------------- state rates

@@ -166,3 +166,15 @@ def test_global_row_on_empty_input(countries):
     cases, deaths = countries
     rows = country.fatality_ranking(cases.limit(0), deaths.limit(0)).collect()
     assert [tuple(r) for r in rows] == [("Global", None, None, None)]
+
+
+
+def test_county_cleaning_collapses_repeats_and_rejects_differing_rows(spark):
+    schema = "uid string, province_state string, d2020_01_01 int, d2020_01_02 int"
+    # A hot uid repeated many times, repeats holding NULL cells, a header line and a NULL uid.
+    rows = [("1", "A", None, 3)] * 50 + [("2", None, None, None)] * 3 + [("uid", "x", None, None), (None, "B", 1, 1)]
+    clean = county.clean_county_rows(spark.createDataFrame(rows, schema).repartition(4))
+    assert sorted(map(tuple, clean.collect()), key=repr) == [("1", "A", None, 3), ("2", None, None, None)]
+    differing = spark.createDataFrame([("1", "A", None, 3), ("1", "A", 1, 3)], schema)
+    with pytest.raises(Exception, match="uid 1 has differing rows"):
+        county.clean_county_rows(differing, "t").collect()
