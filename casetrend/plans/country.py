@@ -25,15 +25,21 @@ from casetrend.functions.text import fold_name
 from casetrend.operators.series import series_array
 
 
-def checkpoint_totals(wide: DataFrame, prefix: str, days=DEFAULT_CHECKPOINTS) -> DataFrame:
-    """Per country, the sum of each checkpoint column, ordered by the last one."""
+def checkpoint_sums(wide: DataFrame, prefix: str, days=DEFAULT_CHECKPOINTS) -> DataFrame:
+    """Per country, the sum of each checkpoint column (``{prefix}_YYYYMMDD``), unordered."""
     days = [as_date(d) for d in days]
     cols = require_columns(wide, days)
     names = [f"{prefix}_{d:%Y%m%d}" for d in days]
-    out = wide.groupBy(F.col("country_region").alias("country")).agg(
+    return wide.groupBy(F.col("country_region").alias("country")).agg(
         *[F.sum(F.col(c).cast("bigint")).alias(n) for c, n in zip(cols, names)]
     )
-    return out.orderBy(F.col(names[-1]).desc_nulls_last(), F.col("country").asc())
+
+
+def checkpoint_totals(wide: DataFrame, prefix: str, days=DEFAULT_CHECKPOINTS) -> DataFrame:
+    """Per country, the sum of each checkpoint column, ordered by the last one."""
+    days = [as_date(d) for d in days]
+    last = f"{prefix}_{days[-1]:%Y%m%d}"
+    return checkpoint_sums(wide, prefix, days).orderBy(F.col(last).desc_nulls_last(), F.col("country").asc())
 
 
 def country_deaths_checkpoints(deaths: DataFrame, days=DEFAULT_CHECKPOINTS) -> DataFrame:
@@ -110,6 +116,40 @@ def country_report(cases: DataFrame, deaths: DataFrame, days=DEFAULT_CHECKPOINTS
     ).orderBy(F.col(c_names[-1]).desc_nulls_last(), F.col("country").asc())
 
 
+def country_share_of_global(cases: DataFrame, deaths: DataFrame, days=DEFAULT_CHECKPOINTS) -> DataFrame:
+    """Each country's share of the global cases and deaths at each checkpoint, in percent.
+
+    As in the fatality ranking, the global totals are summed over the
+    countries present in both tables. Shares are unrounded (divide, then
+    scale) and NULL when the global total is 0 or NULL. The global totals
+    are one row per checkpoint, so they are broadcast back to the countries.
+    """
+    days = [as_date(d) for d in days]
+    joined = checkpoint_sums(cases, "cases", days).join(checkpoint_sums(deaths, "deaths", days), "country")
+    per_day = F.array(*[
+        F.struct(
+            F.lit(d).alias("checkpoint"),
+            F.col(f"cases_{d:%Y%m%d}").alias("cases"),
+            F.col(f"deaths_{d:%Y%m%d}").alias("deaths"),
+        )
+        for d in days
+    ])
+    long = joined.select("country", F.inline(per_day))
+    world = long.groupBy("checkpoint").agg(
+        F.sum("cases").alias("global_cases"), F.sum("deaths").alias("global_deaths")
+    )
+    return long.join(F.broadcast(world), "checkpoint").select(
+        "checkpoint",
+        "country",
+        "cases",
+        "deaths",
+        "global_cases",
+        "global_deaths",
+        percent("cases", "global_cases").alias("case_share_pct"),
+        percent("deaths", "global_deaths").alias("death_share_pct"),
+    )
+
+
 # ------------------------------------------------------------- daily series
 
 

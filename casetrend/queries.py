@@ -238,6 +238,10 @@ def checkpoint_growth(spark: SparkSession, base: str) -> DataFrame:
     return country_plans.checkpoint_growth(*_t(spark, base, "country_cases", "country_deaths"))
 
 
+def country_share_of_global(spark: SparkSession, base: str) -> DataFrame:
+    return country_plans.country_share_of_global(*_t(spark, base, "country_cases", "country_deaths"))
+
+
 def country_rank_by_checkpoint(spark: SparkSession, base: str) -> DataFrame:
     return country_plans.country_rank_by_checkpoint(*_t(spark, base, "country_cases"))
 

@@ -157,6 +157,21 @@ def test_country_report(countries):
     ]
 
 
+def test_country_share_of_global(countries):
+    rows = {
+        (r["checkpoint"].isoformat(), r["country"]): tuple(r)[2:]
+        for r in country.country_share_of_global(*countries, days=CHECKPOINTS).collect()
+    }
+    # CasesOnly has no deaths row, so it is in neither the shares nor the totals.
+    assert {c for _, c in rows} == {"US", "Isles, The", "Zeroland"}
+    assert rows[("2021-05-02", "US")] == (20000, 201, 20300, 211, 20000 / 20300 * 100, 201 / 211 * 100)
+    # The West row's NULL cell is skipped by the sums.
+    assert rows[("2020-05-02", "Isles, The")][:4] == (10, 1, 110, 2)
+    # A zero global total gives NULL shares.
+    assert rows[("2020-02-02", "US")] == (1, 0, 1, 0, 100.0, None)
+    assert rows[("2020-02-02", "Zeroland")] == (0, 0, 1, 0, 0.0, None)
+
+
 def test_missing_checkpoint_fails(countries):
     with pytest.raises(ValueError, match="d2021_05_03"):
         country.country_report(*countries, days=["5/3/21"])
