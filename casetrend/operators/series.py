@@ -50,11 +50,16 @@ def last_present(columns: list[str], days: list[dt.date]) -> tuple[Column, Colum
 
 
 def daily_change(arr: Column | str) -> Column:
-    """Element i minus element i-1; element 0 unchanged; NULL when either is NULL."""
+    """Element i minus element i-1; element 0 unchanged; NULL when either is NULL.
+
+    The array is zipped with itself shifted one day (a leading 0), so no
+    lambda refers back to the array. Filters pushed through a projection
+    inline the array's defining expression wherever it is named; inside a
+    lambda that would rebuild the whole array once per element.
+    """
     a = F.col(arr) if isinstance(arr, str) else arr
-    return F.transform(
-        a, lambda x, i: F.when(i == 0, x).otherwise(x - F.try_element_at(a, i))
-    )
+    shifted = F.slice(F.concat(F.array(F.lit(0).cast("bigint")), a), 1, F.size(a))
+    return F.zip_with(a, shifted, lambda x, p: x - p)
 
 
 def carried_forward(arr: Column | str) -> Column:
