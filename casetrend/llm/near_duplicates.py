@@ -83,28 +83,24 @@ def similar(left: list[np.ndarray], right: list[np.ndarray] | None, similarity:
     return common >= similarity * whole - 1e-9
 
 
-def compare(rows: list[dict], similarity: float) -> tuple[list[int], list[int], list[int]]:
-    """Of the documents of one piece of work: id, links found here, and the smallest id linked here or its own."""
-    sides = sorted({r["side"] for r in rows})
-    left, right = ([r for r in rows if r["side"] == s] for s in (sides[0], sides[-1]))
-    arrays = [[np.frombuffer(r["set"], np.uint64) for r in side] for side in (left, right)]
-    if len(sides) == 1 and not rows[0]["inner"]:
-        parts = [(left, [], np.zeros((len(left), 0), bool))]
-    elif len(sides) == 1:
-        linked = similar(arrays[0], None, similarity)
+def compare(rows: list[dict], similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the documents of one piece of work: id, links found here, and the smallest id that chains of them reach."""
+    first = min(r["side"] for r in rows)
+    left, right = [r for r in rows if r["side"] == first], [r for r in rows if r["side"] != first]
+    names = np.array([r["id"] for r in [*left, *right]], np.int64)
+    linked = np.zeros((len(rows), len(rows)), bool)
+    sets = [[np.frombuffer(r["set"], np.uint64) for r in side] for side in (left, right)]
+    if right:
+        linked[: len(left), len(left) :] = similar(*sets, similarity)
+        linked |= linked.T
+    elif rows[0]["inner"]:
+        linked = similar(sets[0], None, similarity)
         np.fill_diagonal(linked, False)
-        parts = [(left, right, linked)]
-    else:
-        linked = similar(*arrays, similarity)
-        parts = [(left, right, linked), (right, left, linked.T)]
-    ids, links, least = [], [], []
-    for own, other, found in parts:
-        names = np.array([r["id"] for r in other], np.int64)
-        nearest = np.where(found, names, np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)
-        ids += [r["id"] for r in own]
-        links += found.sum(axis=1).tolist()
-        least += nearest.tolist()
-    return ids, links, [min(a, b) for a, b in zip(ids, least, strict=True)]
+    reached, before = names, None
+    while before is None or (reached != before).any():
+        before = reached
+        reached = np.minimum(reached, np.where(linked, reached, np.iinfo(np.int64).max).min(axis=1))
+    return names, linked.sum(axis=1), reached
 
 
 def link_groups(pieces: DataFrame, similarity: float) -> DataFrame:

@@ -92,7 +92,7 @@ class ToxicityModel:
 OFFENDING = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()), ("p", pa.float64())]))
 
 
-def fit_rows(slots: np.ndarray, sentence: np.ndarray, owner: np.ndarray, toxic: np.ndarray, steps: int = 1000, sparsity: float = 5e-5) -> ToxicityModel:
+def fit_rows(slots: np.ndarray, sentence: np.ndarray, owner: np.ndarray, toxic: np.ndarray, steps: int = 1000, sparsity: float = 1e-5) -> ToxicityModel:
     """Fit on words given by slots, sentence and document. An L1 penalty leaves weight only on telling words."""
     slots, sentence = slots.ravel(), np.repeat(sentence, slots.shape[1])
     document = owner[sentence]

@@ -38,7 +38,7 @@ def pack(rows: DataFrame, size: int) -> DataFrame:
                     ids, matrix = part["id"].to_numpy(np.int64), np.stack(part["vector"]).astype(np.int64)
                     yield pa.RecordBatch.from_pydict({"width": [width], "ids": [ids.tobytes()], "vectors": [matrix.tobytes()]})
 
-    return rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(run, "width int, ids binary, vectors binary")
+    return rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(run, "width bigint, ids binary, vectors binary")
 
 
 def unpack(frame: pd.DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
