@@ -1,10 +1,11 @@
-"""Connected components by iterative minimum-label propagation.
+"""Connected components by alternating star contractions.
 
-Every vertex starts with its own name as label; each round a vertex takes
-the smallest label among itself and its neighbours. Rounds are joins and
-aggregations; each round's labels are checkpointed to the session's
-checkpoint folder so lineage stays short however many rounds it takes.
-The loop ends when a round changes no label (at most the graph diameter).
+Each round first points every vertex's larger neighbours at its smallest
+neighbour, then its smaller ones. Both steps keep the components, and the
+edges end as one star around each component's smallest vertex. Long chains
+shrink by more than half a round, so few rounds are needed. Each round is a
+keyed minimum and a join, and is checkpointed to the session's shared folder,
+so lineage stays short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -15,20 +16,33 @@ from pyspark.sql import functions as F
 from casetrend.sources.storage import work_dir
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(vertex, component) where component is the smallest vertex of its component.
+def contract(edges: DataFrame, larger: bool) -> DataFrame:
+    """One step over edges (u, v) with u > v: towards larger neighbours, or towards smaller ones and the vertex itself."""
+    near = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))) if larger else edges
+    least = near.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    moved = near.join(least, "u")
+    if larger:
+        moved = moved.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    else:
+        moved = moved.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionAll(least.select("u", F.col("m").alias("v")))
+    return moved.where("u != v").distinct()
+
+
+def stars(edges: DataFrame) -> DataFrame:
+    """(v, component) for every vertex of an edge (src, dst) but the smallest of its component, which names it."""
+    work_dir(edges.sparkSession)
+    kept = edges.where("src != dst").select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct().checkpoint()
+    mark, before = F.struct(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))), None
+    while (now := kept.agg(mark).first()) != before:
+        before = now
+        kept = contract(contract(kept, larger=True), larger=False).checkpoint()
+    return kept.select(F.col("u").alias("v"), F.col("v").alias("component"))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """(v, component) where component is the smallest vertex of its component.
 
     ``vertices`` has one column ``v``; ``edges`` has ``src`` and ``dst``
     (either direction is enough).
     """
-    work_dir(vertices.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels, both["src"] == labels["v"]).select(F.col("dst").alias("v"), "label")
-        nxt = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "v").filter(F.col("label") < F.col("old")).count()
-        labels = nxt
-        if changed == 0:
-            break
-    return labels.select("v", F.col("label").alias("component"))
+    return vertices.select("v").join(stars(edges), "v", "left").select("v", F.coalesce("component", "v").alias("component"))
