@@ -92,68 +92,75 @@ class ToxicityModel:
 OFFENDING = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()), ("p", pa.float64())]))
 
 
-def fit_rows(slots: np.ndarray, sentence: np.ndarray, owner: np.ndarray, toxic: np.ndarray, steps: int = 1000, sparsity: float = 1e-5) -> ToxicityModel:
-    """Fit on words given by slots, sentence and document. An L1 penalty leaves weight only on telling words."""
-    slots, sentence = slots.ravel(), np.repeat(sentence, slots.shape[1])
-    document = owner[sentence]
-    seen = np.unique(document * (1 << WORD_BITS) + slots)
-    in_toxic = toxic[seen >> WORD_BITS] == 1
-    seen &= (1 << WORD_BITS) - 1
-    bad = np.bincount(seen[in_toxic], minlength=1 << WORD_BITS)
-    all_docs = np.bincount(seen, minlength=1 << WORD_BITS)
-    # Words that toxic documents hold more often than chance would have it.
-    expected = all_docs * toxic.mean()
-    telling = np.flatnonzero((all_docs >= 3) & (bad - expected > 5 * np.sqrt(expected + 1)))
-    column = np.full(1 << WORD_BITS, -1)
-    column[telling] = np.arange(len(telling))
-    used = column[slots] >= 0
-    pairs = np.unique(sentence[used] * len(telling) + column[slots[used]])
-    at, x = np.divmod(pairs, max(len(telling), 1))
-    # Sentences without a telling word all count alike, so only their number matters.
-    marked, at = np.unique(at, return_inverse=True)
-    owner, plain = owner[marked], np.bincount(owner, minlength=len(toxic)) - np.bincount(owner[marked], minlength=len(toxic))
-    w, bias, scale = np.zeros(len(telling)), -6.0, np.full(len(telling), 1e-8)
+def fit_rows(word: np.ndarray, sentence: np.ndarray, owner: np.ndarray, plain: np.ndarray, toxic: np.ndarray, width: int, steps: int = 1000, sparsity: float = 1e-5) -> tuple[np.ndarray, float]:
+    """Weights of ``width`` telling words, and the bias. An L1 penalty leaves weight only where it helps.
+
+    ``word`` and ``sentence`` say which sentences hold which words, ``owner``
+    which document each of them is in, and ``plain`` how many sentences without
+    a telling word each document has: those all count alike.
+    """
+    w, bias, scale = np.zeros(width), -6.0, np.full(width, 1e-8)
     for _ in range(steps):
-        z = np.bincount(at, w[x], len(owner)) + bias
+        z = np.bincount(sentence, w[word], len(owner)) + bias
         total = np.maximum(np.bincount(owner, softplus(z), len(toxic)) + plain * softplus(bias), 1e-9)
         pull = np.where(toxic == 1, -1 / np.expm1(np.minimum(total, 500)), 1.0) / len(toxic)
         slope = pull[owner] * sigmoid(z)
-        g = np.bincount(x, slope[at], len(telling))
+        g = np.bincount(word, slope[sentence], width)
         scale += g * g
         rate = 0.5 / np.sqrt(scale)
         w -= rate * g
         w = np.sign(w) * np.maximum(np.abs(w) - rate * sparsity, 0)
         bias = min(bias - np.clip(20 * (slope.sum() + pull @ plain * sigmoid(bias)), -0.2, 0.2), -3.0)
-    weights = np.zeros(1 << WORD_BITS, np.float32)
-    weights[telling] = w
-    return ToxicityModel(weights, float(bias))
+    return w, float(bias)
+
+
+def telling_slots(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Slots of words that toxic documents hold far more often than chance would have it."""
+
+    def distinct(texts: pa.Array) -> list:
+        words = split_words(texts)
+        slots = np.split(sentences(words)[0], np.cumsum(words.counts)[:-1]) if len(words.hashes) else [np.zeros(0, np.int64)] * len(texts)
+        return [pa.array([np.unique(own) for own in slots], pa.list_(pa.int64()))]
+
+    share = labels.agg(F.avg("toxic")).first()[0]
+    held = map_texts(docs, distinct, "slots array<bigint>").join(F.broadcast(labels), "doc_id").select("toxic", F.explode("slots").alias("slot"))
+    counts = held.groupBy("slot").agg(F.count("*").alias("n"), F.sum("toxic").alias("bad"))
+    return np.sort(counts.where(f"n >= 3 AND bad - n * {share} > 5 * sqrt(n * {share} + 1)").select("slot").toPandas()["slot"].to_numpy(np.int64))
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Fit on at most ``sample`` documents of ``labels`` (doc_id, toxic 0 or 1).
 
-    Without labelled documents of both kinds every text scores near 0.
+    Only the telling words of the sample reach the driver. Without labelled
+    documents of both kinds every text scores near 0.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = known.join(F.broadcast(pick(known, sample)), "doc_id", "left_semi")
+    known = known.join(F.broadcast(pick(known, sample)), "doc_id", "left_semi")
+    chosen = docs.join(F.broadcast(known), "doc_id", "left_semi")
+    weights = np.zeros(1 << WORD_BITS, np.float32)
+    if known.select("toxic").distinct().count() < 2:
+        return ToxicityModel(weights, -12.0)
+    telling = telling_slots(chosen, known)
 
     def encoded(texts: pa.Array) -> list:
         words = split_words(texts)
+        if not len(words.hashes):
+            return [np.zeros(len(texts), np.int64), [b""] * len(texts)]
         slots, sentence, owner = sentences(words)
-        rows = np.column_stack([slots, sentence]).astype(np.int32)
-        return [[part.tobytes() for part in np.split(rows, np.cumsum(words.counts)[:-1])]]
-
-    rows = map_texts(docs.join(F.broadcast(chosen), "doc_id", "left_semi"), encoded, "words binary")
-    table = rows.join(F.broadcast(chosen), "doc_id").select("words", "toxic").toArrow()
-    toxic = table["toxic"].to_numpy()
-    parts = [np.frombuffer(x, np.int32).reshape(-1, 3).astype(np.int64) for x in table["words"].to_pylist()]
-    if not len(toxic) or toxic.min() == toxic.max() or not sum(map(len, parts)):
-        return ToxicityModel(np.zeros(1 << WORD_BITS, np.float32), -12.0)
-    flat = np.vstack(parts)
+        word, side = np.nonzero(np.isin(slots, telling))
+        pairs = np.unique(np.column_stack([sentence[word], np.searchsorted(telling, slots[word, side])]), axis=0)
+        cuts = np.searchsorted(owner[pairs[:, 0]], np.arange(1, len(texts)))
+        return [np.bincount(owner, minlength=len(texts)), [part.tobytes() for part in np.split(pairs, cuts)]]
+
+    rows = map_texts(chosen, encoded, "sentences bigint, pairs binary").join(F.broadcast(known), "doc_id").toPandas()
+    parts = [np.frombuffer(x, np.int64).reshape(-1, 2) for x in rows["pairs"]]
     document = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-    opens = np.ones(len(flat), bool)
-    opens[1:] = (np.diff(flat[:, 2]) != 0) | (np.diff(document) != 0)
-    return fit_rows(flat[:, :2], np.cumsum(opens) - 1, document[opens], toxic)
+    flat = np.column_stack([document, np.vstack([*parts, np.zeros((0, 2), np.int64)])])
+    marked, sentence = np.unique(flat[:, :2], axis=0, return_inverse=True)
+    owner = marked[:, 0]
+    plain = rows["sentences"].to_numpy() - np.bincount(owner, minlength=len(rows))
+    weights[telling], bias = fit_rows(flat[:, 2], sentence.ravel(), owner, plain, rows["toxic"].to_numpy(), len(telling))
+    return ToxicityModel(weights, bias)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
