@@ -57,8 +57,15 @@ def merge_report_batch(spark: SparkSession, table: str, batch: DataFrame) -> lis
     return merge_partitions(spark, table, latest, MONTH, _latest_rule)
 
 
+#: Types of LATEST_COLUMNS, so that a table without rows can be read.
+LATEST_SCHEMA = (
+    "country string, province string, obs_date date, sno bigint, last_update timestamp, "
+    "confirmed bigint, deaths bigint, recovered bigint"
+)
+
+
 def read_place_day(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*LATEST_COLUMNS)
+    return spark.read.schema(LATEST_SCHEMA).parquet(table)
 
 
 def daily_latest_merge(spark: SparkSession, batches: Iterable[DataFrame], root: str) -> DataFrame:
@@ -100,7 +107,7 @@ def state_timeline_incremental(
         write_part(table, timeline_rows(rows, state_list, country), "_arrival", step)
         progress.mark(step)
     committed = progress.done()
-    out = spark.read.parquet(table)
+    out = spark.read.schema("state string, date date, confirmed bigint, deaths bigint, _arrival int").parquet(table)
     return out.filter(F.col("_arrival").isin(sorted(committed))).select("state", "date", "confirmed", "deaths")
 
 
@@ -140,4 +147,4 @@ def county_series_merge(
         )
         merge_partitions(spark, table, long, MONTH, _series_rule)
         progress.mark(step)
-    return spark.read.parquet(table).select("uid", "state", "date", "cases", "deaths")
+    return spark.read.schema("uid string, state string, date date, cases bigint, deaths bigint").parquet(table).select("uid", "state", "date", "cases", "deaths")

@@ -352,6 +352,11 @@ def state_rates_export(spark: SparkSession, base: str, target: str | None = None
     return export_plans.state_rates_export(spark, state_rates(spark, base), target)
 
 
+def county_rates_export(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    target = target or run_folder(spark, "county_rates_export", base)
+    return export_plans.county_rates_export(spark, county_rates(spark, base), target)
+
+
 def state_timeline_export(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     target = target or run_folder(spark, "state_timeline_export", base)
     return export_plans.state_timeline_export(spark, state_timeline(spark, base), target)

@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 import posixpath
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -37,12 +36,12 @@ def run_folder(spark: SparkSession, job: str, source: str) -> str:
     return posixpath.join(work_dir(spark), "jobs", spark.sparkContext.applicationId, job, tag)
 
 
+def file_exists(spark: SparkSession, path: str) -> bool:
+    """True when there is a file or folder at ``path``, hidden ones included."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` already holds data Spark can list."""
-    try:
-        spark.read.format("binaryFile").load(path)
-        return True
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return False
-        raise
+    """True when ``path`` holds a file that Spark reads; what a stopped write left behind doesn't count."""
+    return file_exists(spark, path) and not spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path").isEmpty()

@@ -35,20 +35,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's cores when it arrives in fewer splits.
-
-    A small table stored as one file is read by one task; heavy per-row work
-    on it (text parsing) then runs on one core. Spreading it first costs one
-    shuffle of the raw rows and is skipped when the input already has at
-    least as many splits as there are cores, as large inputs always do.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_sources(spark: SparkSession, base: str, names=SOURCE_TABLES) -> dict[str, DataFrame]:
     """Lazily opened source tables by name."""
     return {n: read_table(spark, base, n) for n in names}

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from casetrend.operators.merge import read_partitions, write_part
 from casetrend.plans.daily import LATEST_COLUMNS, daily_reports_typed
-from casetrend.plans.incremental import MONTH, merge_report_batch
+from casetrend.plans.incremental import MONTH, merge_report_batch, read_place_day
 from casetrend.sources.storage import path_exists, work_dir
 
 RAW_SCHEMA = (
@@ -42,7 +42,7 @@ def report_stream(spark: SparkSession, source: str, files_per_trigger: int = 1)
 
 
 def _place_day(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(posixpath.join(root, "place_day")).select(*LATEST_COLUMNS)
+    return read_place_day(spark, posixpath.join(root, "place_day"))
 
 
 def country_latest(place_day: DataFrame) -> DataFrame:
@@ -101,6 +101,8 @@ def run_report_stream(
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         months = merge_report_batch(session, table, batch)
+        if not months:
+            return  # nothing valid arrived
         # Every row the batch changed lies in the months it rewrote, so the
         # derived steps read only those partitions, not the whole table.
         current = read_partitions(session, table, MONTH, months).select(*LATEST_COLUMNS)
@@ -139,7 +141,8 @@ def stream_country_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_country_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Current totals: the latest revision of every (country key, day)."""
-    revisions = spark.read.parquet(posixpath.join(root, "country_day_revisions"))
+    schema = "country_key string, date date, places bigint, confirmed bigint, deaths bigint, _batch bigint"
+    revisions = spark.read.schema(schema).parquet(posixpath.join(root, "country_day_revisions"))
     latest = revisions.groupBy("country_key", "date").agg(
         F.max(F.struct("_batch", "places", "confirmed", "deaths")).alias("r")
     )
@@ -154,7 +157,8 @@ def stream_country_daily_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def delivered_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts as the stream delivered them, each place once, with the batch that sent it."""
-    return spark.read.parquet(posixpath.join(root, "alerts"))
+    schema = "country string, province string, alert_date date, confirmed bigint, _batch bigint"
+    return spark.read.schema(schema).parquet(posixpath.join(root, "alerts"))
 
 
 def stream_threshold_alerts(spark: SparkSession, root: str, threshold: int = 1000) -> DataFrame:

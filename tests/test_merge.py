@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from casetrend.plans.incremental import daily_latest_merge
+from casetrend.streaming import reports
 from casetrend.operators.merge import merge_partitions, read_partitions
 
 SCHEMA = "k int, m int, v int"
@@ -37,3 +39,21 @@ def test_partition_read_is_pruned_at_the_scan(spark, tmp_path):
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "202002" in plan
     assert [tuple(r) for r in pruned.select("k", "v").collect()] == [(2, 7)]
+
+
+def test_an_empty_first_batch_leaves_a_table_that_later_ones_fill(spark, tmp_path):
+    schema = "sno bigint, observation_date string, province_state string, country_region string, last_update string, confirmed string, deaths string, recovered string"
+    row = (1, "01/02/2021", "Ohio", "US", "2021-01-03 00:00:00", "5", "1", "0")
+    batches = [spark.createDataFrame([], schema), spark.createDataFrame([row], schema)]
+    assert daily_latest_merge(spark, batches[:1], str(tmp_path / "a")).count() == 0
+    assert [r["confirmed"] for r in daily_latest_merge(spark, batches, str(tmp_path / "a")).collect()] == [5]
+
+
+def test_a_stream_whose_first_files_raise_no_alert_goes_on(spark, tmp_path):
+    source, root = tmp_path / "in", str(tmp_path / "state")
+    for n, confirmed in enumerate(["5", "2000"]):
+        row = (n, f"01/0{n + 1}/2021", "Ohio", "US", f"2021-01-0{n + 2} 00:00:00", confirmed, "1", "0")
+        spark.createDataFrame([row], reports.RAW_SCHEMA).coalesce(1).write.mode("append").parquet(str(source))
+        reports.run_report_stream(spark, reports.report_stream(spark, str(source)), root)
+    assert [(r["province"], r["confirmed"]) for r in reports.delivered_alerts(spark, root).collect()] == [("Ohio", 2000)]
+    assert reports.stream_country_daily_totals(spark, root).count() == 2

@@ -1,6 +1,7 @@
 """Model and approximate jobs checked against brute-force versions, exact
 answers and held-out data."""
 
+import datetime as dt
 import math
 import random
 
@@ -142,14 +143,30 @@ def test_heavy_places_cover_every_heavy_place(spark, data_dir):
             assert r["count"] > 0.005 * total
 
 
-def test_rt_is_one_for_flat_incidence():
-    weights = models.serial_interval_weights()
-    assert math.isclose(sum(weights), 1.0)
-    incidence = [100.0] * 60
-    pressure = [sum(w * incidence[t - k] for k, w in enumerate(weights, start=1) if t - k >= 0) for t in range(60)]
-    shape = 1 + sum(incidence[40:47])
-    rate = 1 / 5 + sum(pressure[40:47])
-    assert abs(shape / rate - 1.0) < 0.01
+def _county_tables(spark, totals, population=1_000_000):
+    """One county's wide tables with these cumulative counts from 2020-01-22 on."""
+    from casetrend.functions.dates import column_for
+
+    days = [column_for(dt.date(2020, 1, 22) + dt.timedelta(days=i)) for i in range(len(totals))]
+    ids = "uid string, iso2 string, iso3 string, code3 string, fips string, admin2 string, province_state string, country_region string, lat string, lon string, combined_key string"
+    row = ("1", "US", "USA", "840", "1", "C", "S", "US", "1", "1", "C, S, US")
+    counts = ", ".join(f"{d} int" for d in days)
+    cases = spark.createDataFrame([(*row, *totals)], f"{ids}, {counts}")
+    return cases, spark.createDataFrame([(*row, population, *totals)], f"{ids}, population int, {counts}")
+
+
+def test_rt_is_one_for_flat_incidence_and_rests_on_no_unknown_day(spark):
+    totals = [100 * (i + 1) for i in range(90)]
+    totals[50] = None
+    rows = {(r["date"] - dt.date(2020, 1, 22)).days: r["rt"] for r in models.state_rt_estimate(*_county_tables(spark, totals)).collect()}
+    reach = 7 + len(models.serial_interval_weights())
+    assert not set(range(50, min(51 + reach, 90))) & set(rows)
+    assert all(abs(rt - 1) < 0.02 for day, rt in rows.items() if 40 <= day < 50) and 45 in rows
+
+
+def test_sir_fit_keeps_states_that_it_cannot_fit(spark):
+    rows = models.state_sir_fit(*_county_tables(spark, [1, 2, 3])).collect()
+    assert [(r["state"], r["days"], r["beta"]) for r in rows] == [("S", 3, None)]
 
 
 def test_rt_estimate_shape(spark, data_dir):
