@@ -65,7 +65,7 @@ LATEST_SCHEMA = (
 
 
 def read_place_day(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(LATEST_SCHEMA).parquet(table)
+    return spark.read.schema(LATEST_SCHEMA).parquet(table).select(*LATEST_COLUMNS)
 
 
 def daily_latest_merge(spark: SparkSession, batches: Iterable[DataFrame], root: str) -> DataFrame:

@@ -223,7 +223,9 @@ def test_sir_fit_recovers_simulated_rates():
 
 def test_sir_fit_rows(spark, data_dir):
     rows = queries.state_sir_fit(spark, _base(data_dir)).collect()
-    assert rows and all(r["beta"] > 0 and r["gamma"] > 0 for r in rows)
+    fitted = [r for r in rows if r["beta"] is not None]
+    assert len(fitted) > 40 and all(r["beta"] > 0 and r["gamma"] > 0 for r in fitted)
+    assert all(not r["population"] or r["days"] < 14 for r in rows if r["beta"] is None)
 
 
 def test_clusters_assign_each_county_once(spark, data_dir):
