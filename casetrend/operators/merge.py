@@ -1,99 +1,93 @@
-"""Keyed upserts and appends into partitioned Parquet tables, with progress
-markers so that a stopped job resumes where it left off.
-
-``merge_partitions`` reads only the target partitions an incoming batch
-touches, combines them with the batch under a keyed rule, and overwrites
-just those partitions (dynamic partition overwrite). The cost of one step
-therefore follows the size of the batch's partitions, not of the whole
-table. The combined rows are checkpointed to the session's checkpoint
-folder before the overwrite, so the job never reads a partition it is
-replacing. Rules passed in are associative, commutative and idempotent,
-so re-running a step after a failure rewrites the same rows.
+"""Tables that are built piece by piece and survive a stop at any point.
+
+Nothing that was written is ever changed or removed. Each write goes to a
+folder of its own, and one log entry, written last, makes it part of the table.
+A stop before the entry leaves the table as it was, and a rerun skips the pieces
+that the log names.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import posixpath
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from casetrend.sources.storage import path_exists, work_dir
-
-
-class Progress:
-    """Markers of completed steps, one small Parquet folder per step id."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+from casetrend.sources.storage import file_exists
 
-    def done(self) -> set[int]:
-        if not path_exists(self.spark, self.root):
-            return set()
-        return {r["step"] for r in self.spark.read.parquet(self.root).select("step").distinct().collect()}
+LOG = "number bigint, piece string, folder string, parts array<string>"
 
-    def mark(self, step: int, note: str = "") -> None:
-        marker = self.spark.range(1).select(
-            F.lit(step).alias("step"), F.lit(note).alias("note"), F.current_timestamp().alias("at")
-        )
-        marker.write.mode("overwrite").parquet(f"{self.root}/s={step:08d}")
 
+class StepTable:
+    """A Parquet table under ``root``, to which one writer at a time adds pieces.
 
-def merge_partitions(
-    spark: SparkSession,
-    target: str,
-    incoming: DataFrame,
-    partition: str,
-    combine: Callable[[DataFrame], DataFrame],
-) -> list:
-    """Upsert ``incoming`` into the table at ``target``, partitioned by ``partition``.
-
-    ``combine`` maps the union of touched target rows and incoming rows
-    (same columns, ``partition`` included) to the merged rows. Returns the
-    partition values the step rewrote.
-    """
-    work_dir(spark)
-    values = partition_values(incoming, partition)
-    if path_exists(spark, target):
-        current = read_partitions(spark, target, partition, values)
-        rows = current.unionByName(incoming.select(*current.columns))
-    else:
-        rows = incoming
-    merged = combine(rows).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(target)
-    )
-    return values
-
-
-def partition_values(rows: DataFrame, partition: str) -> list:
-    """The distinct partition values in ``rows``: one per partition they touch.
-
-    The list is bounded by the table's partition count (months here), not by
-    the rows, so bringing it to the driver is cheap; it turns the read of
-    the target into a static partition filter the scan prunes by.
+    Without ``partition`` the pieces add up, and a piece written again replaces
+    its former self. With it, each piece brings new versions of the partitions
+    that it touches, which replace the older versions. Superseded folders stay
+    on disk, so that running readers are not disturbed.
     """
-    return sorted((r[0] for r in rows.select(partition).distinct().collect()), key=lambda v: (v is None, v))
-
-
-def read_partitions(spark: SparkSession, target: str, partition: str, values: list) -> DataFrame:
-    """Only the listed partitions of the table at ``target`` (None: the null partition)."""
-    keep = F.col(partition).isin([v for v in values if v is not None])
-    if None in values:
-        keep = keep | F.col(partition).isNull()
-    return spark.read.parquet(target).filter(keep)
-
-
-def write_part(target: str, rows: DataFrame, partition: str, value: int) -> None:
-    """Write one appended part as its own partition, replacing a failed earlier attempt."""
-    (
-        rows.withColumn(partition, F.lit(value))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(target)
-    )
+
+    def __init__(self, spark: SparkSession, root: str, schema: str | StructType, partition: str | None = None):
+        self.spark, self.partition = spark, partition
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.data, self.log = posixpath.join(root, "data"), posixpath.join(root, "log")
+
+    def entries(self) -> list[Row]:
+        """The log, oldest entry first: one small row per piece."""
+        if not file_exists(self.spark, self.log):
+            return []
+        return self.spark.read.schema(LOG).parquet(self.log).orderBy("number").collect()
+
+    def done(self) -> set[str]:
+        return {entry["piece"] for entry in self.entries()}
+
+    def read(self, parts: list | None = None) -> DataFrame:
+        """The current rows, or those of the named partitions only (None names the NULL partition)."""
+        newest = {part: entry["folder"] for entry in self.entries() for part in entry["parts"] if parts is None or part in parts}
+        if not newest:
+            return self.spark.createDataFrame([], self.schema)
+        folders = [posixpath.join(self.data, f"version={folder}") for folder in sorted(set(newest.values()))]
+        stored = StructType([*self.schema.fields]).add("version", "string")
+        rows = self.spark.read.schema(stored).option("basePath", self.data).parquet(*folders)
+        if self.partition:
+            current = [folder if part is None else f"{folder}/{part}" for part, folder in newest.items()]
+            rows = rows.where(F.concat_ws("/", "version", F.col(self.partition).cast("string")).isin(current))
+        return rows.select(self.schema.names)
+
+    def add(self, piece: str, rows: DataFrame, parts: list | None = None) -> None:
+        """Write ``rows`` as one piece; ``parts`` lists the partitions that it replaces."""
+        folder, number = uuid.uuid4().hex, len(self.entries())
+        target = posixpath.join(self.data, f"version={folder}")
+        if self.partition:
+            # Few files per partition, and several tasks for a large one.
+            rows.hint("rebalance", F.col(self.partition)).write.partitionBy(self.partition).parquet(target)
+        else:
+            rows.write.parquet(target)
+        names = F.array(*[F.lit(part) for part in ([piece] if parts is None else parts)]).cast("array<string>")
+        entry = self.spark.range(0, 1, 1, 1).select(F.lit(number).cast("bigint").alias("number"), F.lit(piece).alias("piece"), F.lit(folder).alias("folder"), names.alias("parts"))
+        entry.write.mode("append").parquet(self.log)
+
+    def merge(self, piece: str, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list:
+        """Upsert ``incoming`` and return the partitions that it touched, as text.
+
+        ``combine`` maps the current rows of these partitions and the incoming
+        ones to the merged rows. The list is as short as the table has
+        partitions, and lets the scan read no others.
+        """
+        parts = [row[0] for row in incoming.select(F.col(self.partition).cast("string")).distinct().collect()]
+        self.add(piece, combine(self.read(parts).unionByName(incoming)), parts)
+        return parts
+
+
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in the executors' memory or on their disks while several steps use them."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

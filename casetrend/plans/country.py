@@ -22,6 +22,7 @@ from casetrend.functions.dates import (
 )
 from casetrend.functions.rates import percent, percent_2dp, whole_percent
 from casetrend.functions.text import fold_name
+from casetrend.operators.ranking import rank_within
 from casetrend.operators.series import series_array
 
 
@@ -311,7 +312,7 @@ def checkpoint_growth(cases: DataFrame, deaths: DataFrame, days=DEFAULT_CHECKPOI
 def country_rank_by_checkpoint(cases: DataFrame, days=DEFAULT_CHECKPOINTS) -> DataFrame:
     """Rank of each country by cases at each checkpoint (ties share a rank)."""
     days = [as_date(d) for d in days]
-    totals = checkpoint_totals(cases, "cases", days)
+    totals = checkpoint_sums(cases, "cases", days)
     long = totals.select(
         "country",
         F.inline(
@@ -322,9 +323,8 @@ def country_rank_by_checkpoint(cases: DataFrame, days=DEFAULT_CHECKPOINTS) -> Da
                 ]
             )
         ),
-    ).filter(F.col("cases").isNotNull())
-    rank = F.rank().over(Window.partitionBy("checkpoint").orderBy(F.col("cases").desc()))
-    return long.select("checkpoint", "country", "cases", rank.cast("int").alias("rank"))
+    )
+    return rank_within(long, "checkpoint", "cases").select("checkpoint", "country", "cases", "rank")
 
 
 def country_file_mismatch(cases: DataFrame, deaths: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrend.functions.dates import DEFAULT_CHECKPOINTS, as_date, date_columns, span_of
 from casetrend.functions.rates import per_100k, percent
 from casetrend.operators.extremes import extreme_row
+from casetrend.operators.ranking import rank_within
 from casetrend.operators.series import (
     quote_name,
     carried_forward,
@@ -33,26 +34,54 @@ def drop_header_rows(df: DataFrame) -> DataFrame:
     return df.filter(~F.col("uid").eqNullSafe(F.lit(HEADER_UID)))
 
 
-def clean_county_rows(df: DataFrame, table: str = "county table") -> DataFrame:
-    """Header lines, NULL uids and exact repeats removed; one row per uid.
-
-    One aggregation by uid keeps the smallest and the largest whole row of
-    each uid; they differ exactly when the uid has two different rows, which
-    fails the job. Both are partial aggregates, so every task sends at most
-    two rows per uid into the shuffle however often a row is repeated (a
-    uid holding a third of the table costs no more than any other), and a
-    later join on uid reuses the partitioning.
+def rows_by_uid(df: DataFrame) -> DataFrame:
+    """Per uid: one of its rows as ``row``, and ``differs``, whether it has another one.
+
+    Header lines and NULL uids are left out. Two digests of 64 bits tell rows
+    apart, so each task sends one row per uid into the shuffle, however often it
+    is repeated, and a later join on uid reuses the partitioning.
     """
-    rows = drop_header_rows(df).filter(F.col("uid").isNotNull())
-    rest = ", ".join(quote_name(c) for c in df.columns if c != "uid")
-    per_uid = rows.groupBy("uid").agg(
-        F.expr(f"min(struct({rest}))").alias("_lo"), F.expr(f"max(struct({rest}))").alias("_hi")
-    )
+    names = [quote_name(c) for c in df.columns if c != "uid"]
+    # The hash skips NULL, so each cell comes with a mark of whether it is NULL.
+    cells = ", ".join(f"{c}, {c} IS NULL" for c in names)
+    digests = [F.expr(f"xxhash64({seed}, {cells})").alias(f"d{seed}") for seed in (0, 1)]
+    rows = drop_header_rows(df).filter(F.col("uid").isNotNull()).select("uid", F.expr(f"struct({', '.join(names)})").alias("row"), *digests)
+    return rows.groupBy("uid").agg(F.any_value("row").alias("row"), F.expr("min(d0) != max(d0) OR min(d1) != max(d1)").alias("differs"))
+
+
+def clean_county_rows(df: DataFrame, table: str = "county table") -> DataFrame:
+    """Header lines, NULL uids and exact repeats removed; one row per uid. A uid with two different rows fails the job."""
     check = F.when(
-        ~F.col("_lo").eqNullSafe(F.col("_hi")),
+        F.col("differs"),
         F.raise_error(F.concat(F.lit(f"{table}: uid "), F.col("uid"), F.lit(" has differing rows"))),
     ).otherwise(F.lit(True))
-    return per_uid.filter(check).select("uid", "_lo.*")
+    return rows_by_uid(df).filter(check).select("uid", "row.*")
+
+
+def county_arrays(df: DataFrame, *attributes: str) -> DataFrame:
+    """Per uid: the attributes, and the day columns as one array ``series``.
+
+    Where rows of one uid differ, a cell is kept if all of them hold the same
+    value, else it is NULL, and an attribute is the smallest one. Only the rows
+    of such uids are read again and compared cell by cell.
+    """
+    series = series_array([c for c, _ in date_columns(df)]).alias("series")
+    single = rows_by_uid(df)
+    several = drop_header_rows(df).join(single.where("differs").select("uid"), "uid", "left_semi").select("uid", *attributes, series)
+    cells = several.select("uid", F.posexplode("series").alias("day", "cell")).groupBy("uid", "day").agg(
+        F.expr("if(min(cell) = max(cell) AND count(cell) = count(*), min(cell), NULL)").alias("cell")
+    )
+    agreed = cells.groupBy("uid").agg(F.expr("transform(array_sort(collect_list(struct(day, cell))), x -> x.cell)").alias("series"))
+    least = several.groupBy("uid").agg(*[F.min(c).alias(c) for c in attributes])
+    merged = agreed.join(least, "uid").select("uid", F.struct("series", *attributes).alias("merged"))
+    own = single.select("uid", "row.*").select("uid", F.struct(series, *attributes).alias("own"))
+    return own.join(merged, "uid", "left").select("uid", F.coalesce("merged", "own").alias("r")).select("uid", "r.*")
+
+
+def differing_rows(df: DataFrame) -> DataFrame:
+    """Every row, unchanged, of the uids that have two different rows; exact repeats are dropped."""
+    uids = rows_by_uid(df).where("differs").select("uid")
+    return drop_header_rows(df).join(uids, "uid", "left_semi").select(df.columns).distinct()
 
 
 # ---------------------------------------------------------------- state rates
@@ -229,33 +258,20 @@ def county_latest_snapshot(cases: DataFrame, deaths: DataFrame) -> DataFrame:
 
 
 def county_series(cases: DataFrame, deaths: DataFrame) -> tuple[DataFrame, list]:
-    """Cleaned, uid-matched county rows with their series as arrays.
+    """County rows matched on uid, with their series as arrays.
 
     Returns (frame, days): the frame has uid, state, county, population,
     cases and deaths, the last two ``array<bigint>`` aligned to ``days``; a
     uid missing from one table has a NULL array there.
     """
     days = _span(cases, deaths)
-    c_cols = [c for c, _ in date_columns(cases)]
-    d_cols = [c for c, _ in date_columns(deaths)]
-    c = clean_county_rows(cases, "county_cases").select(
-        "uid",
-        F.col("province_state").alias("c_state"),
-        F.col("admin2").alias("c_county"),
-        series_array(c_cols).alias("cases"),
-    )
-    d = clean_county_rows(deaths, "county_deaths").select(
-        "uid",
-        F.col("province_state").alias("d_state"),
-        F.col("admin2").alias("d_county"),
-        F.col("population").cast("bigint").alias("population"),
-        series_array(d_cols).alias("deaths"),
-    )
+    c = county_arrays(cases, "province_state", "admin2").toDF("uid", "cases", "c_state", "c_county")
+    d = county_arrays(deaths, "province_state", "admin2", "population").toDF("uid", "deaths", "d_state", "d_county", "population")
     joined = c.join(d, "uid", "full").select(
         "uid",
         F.coalesce("c_state", "d_state").alias("state"),
         F.when(F.col("c_state").isNotNull(), F.col("c_county")).otherwise(F.col("d_county")).alias("county"),
-        "population",
+        F.col("population").cast("bigint").alias("population"),
         "cases",
         "deaths",
     )
@@ -329,16 +345,8 @@ def county_rates(cases: DataFrame, deaths: DataFrame) -> DataFrame:
 
 def county_rank_within_state(cases: DataFrame, deaths: DataFrame) -> DataFrame:
     """Counties ranked within their state by latest cases per 100,000 (ties share a rank)."""
-    rates = county_rates(cases, deaths).filter(F.col("cases_per_100k").isNotNull())
-    by_state = Window.partitionBy("state")
-    return rates.select(
-        "uid",
-        "state",
-        "county",
-        "cases_per_100k",
-        F.rank().over(by_state.orderBy(F.col("cases_per_100k").desc())).alias("rank"),
-        F.count(F.lit(1)).over(by_state).alias("counties"),
-    )
+    ranked = rank_within(county_rates(cases, deaths), "state", "cases_per_100k")
+    return ranked.select("uid", "state", "county", "cases_per_100k", "rank", F.col("ranked").alias("counties"))
 
 
 def county_population_by_state(deaths: DataFrame) -> DataFrame:

@@ -2,23 +2,21 @@
 per-place-day table, report arrivals appended to the state timeline, and
 newly published blocks of day columns merged into the long county series.
 
-Each job takes the arriving pieces in order, records a progress marker
-after each one, and on restart skips the pieces already marked. Targets
-are Parquet tables partitioned by month (or by arrival for the append-only
-timeline), so one step rewrites only what it touches.
+Each job takes the arriving pieces by name, in order, and on restart skips those
+that its table already holds. Upserted tables are partitioned by month, so one
+step rewrites only the months that it touches.
 """
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrend.operators.merge import Progress, merge_partitions, write_part
+from casetrend.operators.merge import StepTable, computed_once
 from casetrend.plans.county import county_series_long
-from casetrend.plans.daily import LATEST_COLUMNS, daily_reports_typed, latest_per_place_day, timeline_rows
+from casetrend.plans.daily import LATEST_COLUMNS, daily_reports_quarantine, daily_reports_typed, latest_per_place_day, timeline_rows
 
 MONTH = "_month"
 
@@ -48,67 +46,68 @@ def _latest_rule(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_report_batch(spark: SparkSession, table: str, batch: DataFrame) -> list:
-    """Upsert one batch of raw daily reports into the per-place-day table.
-
-    Returns the months (``yyyymm``) whose partitions the batch rewrote.
-    """
-    latest = latest_per_place_day(daily_reports_typed(batch)).withColumn(MONTH, _month_of("obs_date"))
-    return merge_partitions(spark, table, latest, MONTH, _latest_rule)
+def place_day_table(spark: SparkSession, root: str) -> StepTable:
+    """The table of each place's latest report per day."""
+    schema = (
+        "country string, province string, obs_date date, sno bigint, last_update timestamp, "
+        f"confirmed bigint, deaths bigint, recovered bigint, {MONTH} int"
+    )
+    return StepTable(spark, root, schema, MONTH)
 
 
-#: Types of LATEST_COLUMNS, so that a table without rows can be read.
-LATEST_SCHEMA = (
-    "country string, province string, obs_date date, sno bigint, last_update timestamp, "
-    "confirmed bigint, deaths bigint, recovered bigint"
-)
+def latest_of_batch(batch: DataFrame) -> DataFrame:
+    """The latest valid report per place and day within one batch of raw reports."""
+    return latest_per_place_day(daily_reports_typed(batch)).withColumn(MONTH, _month_of("obs_date"))
 
 
-def read_place_day(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(LATEST_SCHEMA).parquet(table).select(*LATEST_COLUMNS)
+def merge_latest(table: StepTable, piece: str, latest: DataFrame) -> list:
+    """Upsert a batch's latest reports; returns the months (``yyyymm``) that they touch."""
+    return table.merge(piece, latest, _latest_rule)
 
 
-def daily_latest_merge(spark: SparkSession, batches: Iterable[DataFrame], root: str) -> DataFrame:
-    """Apply report batches in order to the per-place-day table under ``root``.
+def daily_latest_merge(spark: SparkSession, batches: Mapping[str, DataFrame], root: str) -> DataFrame:
+    """Apply named report batches in order to the per-place-day table under ``root``.
 
-    A stop after any batch followed by a rerun resumes at the first batch
-    without a progress marker; a batch applied twice changes nothing.
+    A rerun after a stop resumes at the first batch that the table lacks; a
+    batch applied twice changes nothing.
     """
-    table = posixpath.join(root, "table")
-    progress = Progress(spark, posixpath.join(root, "progress"))
-    done = progress.done()
-    for step, batch in enumerate(batches, start=1):
-        if step in done:
-            continue
-        merge_report_batch(spark, table, batch)
-        progress.mark(step)
-    return read_place_day(spark, table)
+    table = place_day_table(spark, root)
+    done = table.done()
+    for piece, batch in batches.items():
+        if piece not in done:
+            with computed_once(latest_of_batch(batch)) as latest:
+                merge_latest(table, piece, latest)
+    return table.read().select(*LATEST_COLUMNS)
+
+
+def written_table(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
+    """``rows`` as written under ``root``; a finished earlier run is read and not repeated."""
+    table = StepTable(spark, root, rows.schema)
+    if not table.done():
+        table.add("all", rows)
+    return table.read()
+
+
+def split_reports(spark: SparkSession, reports: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write valid reports, typed, and all others, as they came, to two tables; returns (valid, quarantined)."""
+    valid = daily_reports_typed(reports).where("valid").drop("valid")
+    return written_table(spark, valid, f"{root}/valid"), written_table(spark, daily_reports_quarantine(reports), f"{root}/quarantine")
 
 
 def state_timeline_incremental(
     spark: SparkSession,
-    arrivals: Iterable[DataFrame],
+    arrivals: Mapping[str, DataFrame],
     state_list: DataFrame,
     root: str,
     country: str = "US",
 ) -> DataFrame:
-    """Append each arrival's kept, typed reports to the timeline under ``root``.
-
-    Every arrival lands in its own partition, overwritten if an earlier
-    attempt failed half-way, and is committed by its progress marker: no
-    arrival's rows are kept twice and none is skipped.
-    """
-    table = posixpath.join(root, "table")
-    progress = Progress(spark, posixpath.join(root, "progress"))
-    done = progress.done()
-    for step, rows in enumerate(arrivals, start=1):
-        if step in done:
-            continue
-        write_part(table, timeline_rows(rows, state_list, country), "_arrival", step)
-        progress.mark(step)
-    committed = progress.done()
-    out = spark.read.schema("state string, date date, confirmed bigint, deaths bigint, _arrival int").parquet(table)
-    return out.filter(F.col("_arrival").isin(sorted(committed))).select("state", "date", "confirmed", "deaths")
+    """Append each named arrival's kept, typed reports to the timeline under ``root``; none is kept twice or skipped."""
+    table = StepTable(spark, root, "state string, date date, confirmed bigint, deaths bigint")
+    done = table.done()
+    for piece, rows in arrivals.items():
+        if piece not in done:
+            table.add(piece, timeline_rows(rows, state_list, country))
+    return table.read()
 
 
 def _series_rule(rows: DataFrame) -> DataFrame:
@@ -126,25 +125,21 @@ def _series_rule(rows: DataFrame) -> DataFrame:
 
 
 def county_series_merge(
-    spark: SparkSession, blocks: Iterable[tuple[DataFrame, DataFrame]], root: str
+    spark: SparkSession, blocks: Mapping[str, tuple[DataFrame, DataFrame]], root: str
 ) -> DataFrame:
-    """Merge blocks of day columns (cases block, deaths block) into the long series.
+    """Merge named blocks of day columns (cases block, deaths block) into the long series.
 
     Each block holds every county row with its identifying columns and some
     day columns; it is cleaned and matched on uid exactly like the full
     tables, reshaped to one row per county and day, and upserted by
     (uid, date), a value arriving again replacing the earlier one.
     """
-    table = posixpath.join(root, "table")
-    progress = Progress(spark, posixpath.join(root, "progress"))
-    done = progress.done()
-    for step, (cases, deaths) in enumerate(blocks, start=1):
-        if step in done:
-            continue
-        long = county_series_long(cases, deaths).select(
-            "uid", "date", "state", "cases", "deaths",
-            F.lit(step).alias("_arrival"), _month_of("date").alias(MONTH),
-        )
-        merge_partitions(spark, table, long, MONTH, _series_rule)
-        progress.mark(step)
-    return spark.read.schema("uid string, state string, date date, cases bigint, deaths bigint").parquet(table).select("uid", "state", "date", "cases", "deaths")
+    schema = f"uid string, state string, date date, cases bigint, deaths bigint, _arrival int, {MONTH} int"
+    table = StepTable(spark, root, schema, MONTH)
+    done = table.done()
+    for step, (piece, (cases, deaths)) in enumerate(blocks.items(), start=1):
+        if piece not in done:
+            long = county_series_long(cases, deaths).withColumns({"_arrival": F.lit(step), MONTH: _month_of("date")})
+            with computed_once(long):
+                table.merge(piece, long, _series_rule)
+    return table.read().select("uid", "state", "date", "cases", "deaths")

@@ -3,8 +3,9 @@ tables (one Parquet dataset per table) and returns the result DataFrame.
 
 These are thin bindings of the plan functions in ``casetrend.plans`` to the
 stored tables; parameters keep their documented defaults. Jobs that write
-(exports) use a per-application folder under the session's checkpoint
-folder unless a target is given.
+use a folder under the session's checkpoint folder unless a target is given.
+It belongs to the job and the present version of its tables, so a new
+application goes on where a stopped one left off.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from casetrend.plans import country as country_plans
 from casetrend.plans import county as county_plans
 from casetrend.plans import daily as daily_plans
 from casetrend.plans import exports as export_plans
+from casetrend.plans import incremental as step_plans
 from casetrend.plans import models as model_plans
 from casetrend.plans import reconcile as reconcile_plans
 from casetrend.plans import state as state_plans
 from casetrend.sources.storage import run_folder
-from casetrend.sources.tables import read_table
+from casetrend.sources.tables import SOURCE_TABLES, read_table
 
 
 def _t(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
@@ -66,8 +68,13 @@ def county_latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return county_plans.county_latest_snapshot(*_t(spark, base, "county_cases", "county_deaths"))
 
 
-def county_series_long(spark: SparkSession, base: str) -> DataFrame:
-    return county_plans.county_series_long(*_t(spark, base, "county_cases", "county_deaths"))
+def county_series_long(spark: SparkSession, base: str, conflicts: str | None = None) -> DataFrame:
+    """County counts by day. Differing rows of one uid are written to two tables under ``conflicts``."""
+    conflicts = conflicts or run_folder(spark, "county_conflicts", base, "county_cases", "county_deaths")
+    tables = dict(zip(("county_cases", "county_deaths"), _t(spark, base, "county_cases", "county_deaths")))
+    for name, table in tables.items():
+        step_plans.written_table(spark, county_plans.differing_rows(table), f"{conflicts}/{name}")
+    return county_plans.county_series_long(*tables.values())
 
 
 def county_daily_new(spark: SparkSession, base: str) -> DataFrame:
@@ -253,20 +260,26 @@ def country_file_mismatch(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------ daily reports
 
 
-def daily_reports_typed(spark: SparkSession, base: str) -> DataFrame:
-    return daily_plans.daily_reports_typed(*_t(spark, base, "daily_reports"))
+def daily_reports_typed(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Every report typed, as the table written under ``target``."""
+    target = target or run_folder(spark, "daily_reports_typed", base, "daily_reports")
+    return step_plans.written_table(spark, daily_plans.daily_reports_typed(*_t(spark, base, "daily_reports")), target)
 
 
-def daily_reports_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    return daily_plans.daily_reports_quarantine(*_t(spark, base, "daily_reports"))
+def daily_reports_quarantine(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Invalid reports, as the table written under ``target``; the valid ones go to a table beside it."""
+    target = target or run_folder(spark, "daily_reports_quarantine", base, "daily_reports")
+    return step_plans.split_reports(spark, *_t(spark, base, "daily_reports"), target)[1]
 
 
 def daily_reports_dedup(spark: SparkSession, base: str) -> DataFrame:
     return daily_plans.daily_reports_dedup(*_t(spark, base, "daily_reports"))
 
 
-def daily_latest_per_place_day(spark: SparkSession, base: str) -> DataFrame:
-    return daily_plans.daily_latest_per_place_day(*_t(spark, base, "daily_reports"))
+def daily_latest_per_place_day(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The latest report per place and day, merged into the table under ``target``."""
+    target = target or run_folder(spark, "daily_latest_per_place_day", base, "daily_reports")
+    return step_plans.daily_latest_merge(spark, {"all reports": read_table(spark, base, "daily_reports")}, target)
 
 
 def place_name_variants(spark: SparkSession, base: str) -> DataFrame:
@@ -348,27 +361,27 @@ def state_sir_fit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def state_rates_export(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    target = target or run_folder(spark, "state_rates_export", base)
+    target = target or run_folder(spark, "state_rates_export", base, "county_cases", "county_deaths")
     return export_plans.state_rates_export(spark, state_rates(spark, base), target)
 
 
 def county_rates_export(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    target = target or run_folder(spark, "county_rates_export", base)
+    target = target or run_folder(spark, "county_rates_export", base, "county_cases", "county_deaths")
     return export_plans.county_rates_export(spark, county_rates(spark, base), target)
 
 
 def state_timeline_export(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    target = target or run_folder(spark, "state_timeline_export", base)
+    target = target or run_folder(spark, "state_timeline_export", base, "daily_reports", "state_list")
     return export_plans.state_timeline_export(spark, state_timeline(spark, base), target)
 
 
 def country_report_export(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    target = target or run_folder(spark, "country_report_export", base)
+    target = target or run_folder(spark, "country_report_export", base, "country_cases", "country_deaths")
     return export_plans.country_report_export(spark, country_report(spark, base), target)
 
 
 def export_reports(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
-    folder = folder or run_folder(spark, "export_reports", base)
+    folder = folder or run_folder(spark, "export_reports", base, *SOURCE_TABLES)
     return export_plans.export_reports(
         spark, state_rates(spark, base), state_timeline(spark, base), country_report(spark, base), folder
     )

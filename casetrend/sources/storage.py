@@ -9,10 +9,10 @@ storage rather than on one machine's local disk.
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -30,10 +30,16 @@ def work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def run_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A folder for one job's outputs on one input, unique to this application."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return posixpath.join(work_dir(spark), "jobs", spark.sparkContext.applicationId, job, tag)
+def run_folder(spark: SparkSession, job: str, base: str, *tables: str) -> str:
+    """A folder for one job's outputs on the tables as they are now.
+
+    A new application finds what an earlier one left there and goes on. Once a
+    file of the tables changes, the job starts in a new folder.
+    """
+    paths = [posixpath.join(base, f"{table}.parquet") for table in tables]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    version = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+    return posixpath.join(work_dir(spark), "jobs", job, f"{version % (1 << 64):016x}")
 
 
 def file_exists(spark: SparkSession, path: str) -> bool:

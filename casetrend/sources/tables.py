@@ -48,8 +48,12 @@ def _day_header(text: str) -> str | None:
     return column_for(dt.date(year + 2000 if year < 100 else year, month, day))
 
 
+#: Published files quote a quote by doubling it; names may hold line breaks.
+_CSV = {"escape": '"', "multiLine": True}
+
+
 def _header(spark: SparkSession, path: str) -> list[str]:
-    first = spark.read.option("header", False).csv(path).limit(1).collect()
+    first = spark.read.options(header=False, **_CSV).csv(path).limit(1).collect()
     if not first:
         raise ValueError(f"{path}: no header line")
     return [("" if v is None else v) for v in first[0]]
@@ -66,30 +70,31 @@ def read_county_csv(
 ) -> DataFrame:
     """A county time-series CSV as the county table layout.
 
-    Fields are read by position: eleven identifying strings, an optional
-    population at ``population_position`` (the deaths file), then one count
-    per day. Repeated header lines stay in the data as rows whose uid is the
-    header text, exactly as in the Parquet tables, and are dropped by the
-    county cleaning step.
+    Fields are read by position: eleven identifying strings, then one count per
+    day. The deaths file also has a population, at ``population_position`` or
+    where the header says so. An empty count is NULL; one that is no whole
+    number fails the job. An empty state is empty text. Repeated header lines
+    stay in the data as rows whose uid is the header text, exactly as in the
+    Parquet tables, and are dropped by the county cleaning step.
     """
     header = _header(spark, path)
-    fields, renames = [], []
+    if population_position is None:
+        population_position = next((i for i, text in enumerate(header) if text.strip().lower() == "population"), None)
+    counts, columns = [], []
     for i, text in enumerate(header):
-        day = _day_header(text)
-        if day is not None:
-            fields.append(T.StructField(f"_c{i}", T.StringType()))
-            renames.append(F.col(f"_c{i}").try_cast("int").alias(day))
-        elif population_position is not None and i == population_position:
-            fields.append(T.StructField(f"_c{i}", T.StringType()))
-            renames.append(F.col(f"_c{i}").try_cast("int").alias("population"))
+        name = _day_header(text) or ("population" if i == population_position else None)
+        if name:
+            counts.append(f"_c{i}")
+            columns.append(f"try_cast(_c{i} AS INT) AS {name}")
         else:
-            fields.append(T.StructField(f"_c{i}", T.StringType()))
             name = _COUNTY_IDS[i] if i < len(_COUNTY_IDS) else f"extra_{i}"
-            renames.append(F.col(f"_c{i}").alias(name))
-    raw = spark.read.schema(T.StructType(fields)).option("header", False).csv(path)
-    return raw.select(*renames).withColumn(
-        "uid", F.when(F.lower(F.col("uid")) == "uid", F.lit("uid")).otherwise(F.col("uid"))
-    )
+            columns.append({"uid": "if(lower(_c0) = 'uid', 'uid', _c0)", "province_state": f"coalesce(_c{i}, '')"}.get(name, f"_c{i}") + f" AS {name}")
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
+    raw = spark.read.schema(schema).options(header=False, **_CSV).csv(path)
+    wrong = F.expr(f"filter(array({', '.join(counts)}), x -> trim(x) != '' AND try_cast(x AS INT) IS NULL)")
+    fail = F.raise_error(F.concat(F.lit(f"{path}: uid "), F.coalesce("_c0", F.lit("")), F.lit(" has a count that is no whole number: "), F.array_join(wrong, ", ")))
+    is_header = F.coalesce(F.lower("_c0") == "uid", F.lit(False))
+    return raw.where(F.when(is_header | (F.size(wrong) == 0), F.lit(True)).otherwise(fail)).selectExpr(*columns)
 
 
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -111,14 +116,16 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
                 "long_": "lon",
             }.get(key, key.replace("/", "_").replace(" ", "_"))
             col = F.col(f"_c{i}")
+            if name == "country_region":
+                col = F.coalesce(col, F.lit(""))
             renames.append((col.try_cast("double") if name in ("lat", "lon") else col).alias(name))
-    raw = spark.read.schema(T.StructType(fields)).option("header", True).csv(path)
+    raw = spark.read.schema(T.StructType(fields)).options(header=True, **_CSV).csv(path)
     return raw.select(*renames)
 
 
 def read_observations_csv(spark: SparkSession, path: str) -> DataFrame:
     """Daily observation reports: every column kept as text, renamed to snake_case."""
-    raw = spark.read.option("header", True).csv(path)
+    raw = spark.read.options(header=True, **_CSV).csv(path)
     names = {
         "sno": "sno",
         "entryno": "sno",

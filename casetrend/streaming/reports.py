@@ -21,10 +21,9 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrend.operators.merge import read_partitions, write_part
-from casetrend.plans.daily import LATEST_COLUMNS, daily_reports_typed
-from casetrend.plans.incremental import MONTH, merge_report_batch, read_place_day
-from casetrend.sources.storage import path_exists, work_dir
+from casetrend.operators.merge import StepTable, computed_once
+from casetrend.plans.daily import LATEST_COLUMNS
+from casetrend.plans.incremental import latest_of_batch, merge_latest, place_day_table
 
 RAW_SCHEMA = (
     "sno bigint, observation_date string, province_state string, country_region string, "
@@ -41,8 +40,18 @@ def report_stream(spark: SparkSession, source: str, files_per_trigger: int = 1)
     )
 
 
-def _place_day(spark: SparkSession, root: str) -> DataFrame:
-    return read_place_day(spark, posixpath.join(root, "place_day"))
+def _place_days(spark: SparkSession, root: str) -> StepTable:
+    return place_day_table(spark, posixpath.join(root, "place_day"))
+
+
+def _revisions(spark: SparkSession, root: str) -> StepTable:
+    schema = "country_key string, date date, places bigint, confirmed bigint, deaths bigint, _batch bigint"
+    return StepTable(spark, posixpath.join(root, "country_day_revisions"), schema)
+
+
+def _alerts(spark: SparkSession, root: str) -> StepTable:
+    schema = "country string, province string, alert_date date, confirmed bigint, _batch bigint"
+    return StepTable(spark, posixpath.join(root, "alerts"), schema)
 
 
 def country_latest(place_day: DataFrame) -> DataFrame:
@@ -93,36 +102,31 @@ def run_report_stream(
     With ``available_now`` the query processes everything present and
     stops; otherwise it keeps running and the caller owns the query handle.
     """
-    work_dir(spark)
-    table = posixpath.join(root, "place_day")
-    revisions = posixpath.join(root, "country_day_revisions")
-    alerts = posixpath.join(root, "alerts")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        months = merge_report_batch(session, table, batch)
-        if not months:
-            return  # nothing valid arrived
-        # Every row the batch changed lies in the months it rewrote, so the
-        # derived steps read only those partitions, not the whole table.
-        current = read_partitions(session, table, MONTH, months).select(*LATEST_COLUMNS)
-        # Revisions: current totals of every (country key, day) this batch touched.
-        typed = daily_reports_typed(batch).filter(F.col("valid"))
-        touched = typed.select(F.lower("country").alias("country_key"), F.col("obs_date").alias("date")).distinct()
-        revised = country_day_totals(current).join(touched, ["country_key", "date"], "left_semi")
-        write_part(revisions, revised, "_batch", batch_id)
+        session, piece, number = batch.sparkSession, f"batch {batch_id}", F.lit(batch_id).cast("bigint").alias("_batch")
+        table, revisions, alerts = (make(session, root) for make in (_place_days, _revisions, _alerts))
+        with computed_once(latest_of_batch(batch)) as latest:
+            months = merge_latest(table, piece, latest)
+            if not months:
+                return  # nothing valid arrived
+            # Every row the batch changed lies in the months it rewrote, so the
+            # derived steps read only those partitions, not the whole table.
+            current = table.read(months).select(*LATEST_COLUMNS)
+            # Revisions: current totals of every (country key, day) this batch touched.
+            touched = latest.select(F.lower("country").alias("country_key"), F.col("obs_date").alias("date")).distinct()
+            revised = country_day_totals(current).join(touched, ["country_key", "date"], "left_semi")
+            revisions.add(piece, revised.select("*", number))
+        if piece in alerts.done():
+            return  # delivered before a stop
         # Alerts: places reaching the threshold that were never alerted in an
         # earlier batch. Such a place had no row at the threshold before this
         # batch (it would have been alerted then), so all its qualifying rows
         # are in the months just rewritten and its first day is found there.
         fresh = threshold_alerts(current, threshold)
-        if path_exists(session, alerts):
-            given = session.read.parquet(alerts).filter(F.col("_batch") != batch_id).select(
-                F.lower("country").alias("_ck"), F.lower("province").alias("_pk")
-            )
-            place = F.lower(fresh["country"]).eqNullSafe(given["_ck"]) & F.lower(fresh["province"]).eqNullSafe(given["_pk"])
-            fresh = fresh.join(given, place, "left_anti")
-        write_part(alerts, fresh, "_batch", batch_id)
+        given = alerts.read().select(F.lower("country").alias("_ck"), F.lower("province").alias("_pk"))
+        place = F.lower(fresh["country"]).eqNullSafe(given["_ck"]) & F.lower(fresh["province"]).eqNullSafe(given["_pk"])
+        alerts.add(piece, fresh.join(given, place, "left_anti").select("*", number))
 
     writer = (
         stream.writeStream.foreachBatch(step)
@@ -135,15 +139,17 @@ def run_report_stream(
     return query
 
 
+def _place_day_rows(spark: SparkSession, root: str) -> DataFrame:
+    return _place_days(spark, root).read().select(*LATEST_COLUMNS)
+
+
 def stream_country_latest(spark: SparkSession, root: str) -> DataFrame:
-    return country_latest(_place_day(spark, root))
+    return country_latest(_place_day_rows(spark, root))
 
 
 def stream_country_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Current totals: the latest revision of every (country key, day)."""
-    schema = "country_key string, date date, places bigint, confirmed bigint, deaths bigint, _batch bigint"
-    revisions = spark.read.schema(schema).parquet(posixpath.join(root, "country_day_revisions"))
-    latest = revisions.groupBy("country_key", "date").agg(
+    latest = _revisions(spark, root).read().groupBy("country_key", "date").agg(
         F.max(F.struct("_batch", "places", "confirmed", "deaths")).alias("r")
     )
     return latest.select(
@@ -157,8 +163,7 @@ def stream_country_daily_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def delivered_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts as the stream delivered them, each place once, with the batch that sent it."""
-    schema = "country string, province string, alert_date date, confirmed bigint, _batch bigint"
-    return spark.read.schema(schema).parquet(posixpath.join(root, "alerts"))
+    return _alerts(spark, root).read()
 
 
 def stream_threshold_alerts(spark: SparkSession, root: str, threshold: int = 1000) -> DataFrame:
@@ -167,4 +172,4 @@ def stream_threshold_alerts(spark: SparkSession, root: str, threshold: int = 100
     Equal to the batch answer whatever the arrival order; a late report for
     an earlier day moves the day, while delivery stays once per place.
     """
-    return threshold_alerts(_place_day(spark, root), threshold)
+    return threshold_alerts(_place_day_rows(spark, root), threshold)

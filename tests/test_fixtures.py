@@ -4,7 +4,9 @@ CSV readers. Every name and number below is made up for these tests."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from casetrend.operators.ranking import rank_within
 from casetrend.plans import country, county, daily
 from casetrend.sources.tables import read_county_csv, read_observations_csv, read_wide_csv, state_list_frame
 
@@ -193,3 +195,32 @@ def test_county_cleaning_collapses_repeats_and_rejects_differing_rows(spark):
     differing = spark.createDataFrame([("1", "A", None, 3), ("1", "A", 1, 3)], schema)
     with pytest.raises(Exception, match="uid 1 has differing rows"):
         county.clean_county_rows(differing, "t").collect()
+
+
+def test_series_keep_what_differing_rows_of_a_county_agree_on(spark):
+    schema = "uid string, province_state string, admin2 string, population int, d2020_01_01 int, d2020_01_02 int, d2020_01_03 int"
+    rows = [("1", "B", "x", 5, 1, 2, None), ("1", "A", "x", 5, 1, 3, 4), ("1", "A", "x", 5, 1, 3, 4), ("2", "C", "y", 7, None, 1, 2)]
+    table = spark.createDataFrame(rows, schema)
+    series, _ = county.county_series(table, table.limit(0))
+    assert {tuple(r) for r in series.select("uid", "state", F.concat_ws(",", F.transform("cases", lambda x: F.coalesce(x.cast("string"), F.lit("-"))))).collect()} == {
+        ("1", "A", "1,-,-"),
+        ("2", "C", "-,1,2"),
+    }
+    assert sorted(map(tuple, county.differing_rows(table).collect()), key=repr) == sorted(set(rows[:3]), key=repr)
+
+
+def test_a_county_count_that_is_no_number_fails_the_job(spark, tmp_path):
+    broken = read_county_csv(spark, _write(tmp_path, "broken.csv", COUNTY_CASES.replace("6000", "6000x")))
+    with pytest.raises(Exception, match="uid 1 has a count that is no whole number: 6000x"):
+        broken.collect()
+    nameless = read_county_csv(spark, _write(tmp_path, "nameless.csv", COUNTY_CASES.replace(",Utah,", ",,")))
+    assert nameless.where("uid = '3'").first()["province_state"] == ""
+
+
+def test_ranks_within_a_key_that_holds_most_rows(spark):
+    # Ties, zeros, negative and missing measures, and a NULL key.
+    rows = [("a", v) for v in [5.0, 5.0, 7.0, 0.0, -2.0, 0.0, None, 1e9, 5.0000001]] + [(None, 1.0), (None, 2.0)]
+    got = rank_within(spark.createDataFrame(rows, "k string, v double"), "k", "v").collect()
+    known = [r for r in rows if r[1] is not None]
+    want = [(k, v, 1 + sum(q == k and w > v for q, w in known), sum(q == k for q, _ in known)) for k, v in known]
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)

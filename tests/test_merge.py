@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from casetrend.plans.incremental import daily_latest_merge
 from casetrend.streaming import reports
-from casetrend.operators.merge import merge_partitions, read_partitions
+from casetrend.operators.merge import StepTable
+from casetrend.sources.storage import run_folder
 
 SCHEMA = "k int, m int, v int"
 
@@ -13,39 +14,57 @@ def _keep_largest(rows):
     return rows.groupBy("k", "m").agg(F.max("v").alias("v"))
 
 
-def _files(folder):
-    return {p.name: p.stat().st_mtime_ns for p in folder.iterdir()}
+def _rows(df):
+    return {tuple(r) for r in df.collect()}
 
 
-def test_merge_rewrites_only_touched_partitions(spark, tmp_path):
-    target = str(tmp_path / "t")
+def test_merge_reads_and_rewrites_only_touched_partitions(spark, tmp_path):
+    table = StepTable(spark, str(tmp_path), SCHEMA, "m")
+    assert _rows(table.read()) == set() and table.done() == set()
     first = spark.createDataFrame([(1, 202001, 5), (2, 202002, 7), (4, None, 1)], SCHEMA)
-    assert merge_partitions(spark, target, first, "m", _keep_largest) == [202001, 202002, None]
-    january = _files(tmp_path / "t" / "m=202001")
-
+    assert set(table.merge("a", first, _keep_largest)) == {"202001", "202002", None}
     second = spark.createDataFrame([(2, 202002, 9), (3, 202002, 1), (2, 202002, 8), (4, None, 6)], SCHEMA)
-    assert merge_partitions(spark, target, second, "m", _keep_largest) == [202002, None]
-    assert _files(tmp_path / "t" / "m=202001") == january
+    assert set(table.merge("b", second, _keep_largest)) == {"202002", None}
+    newest = table.entries()[-1]["folder"]
+    assert not list((tmp_path / "data" / f"version={newest}").glob("m=202001"))
+
+    assert _rows(table.read()) == {(1, 202001, 5), (2, 202002, 9), (3, 202002, 1), (4, None, 6)}
+    assert table.done() == {"a", "b"}
+    pruned = table.read(["202002"])
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and f"{newest}/202002" in plan
+    assert _rows(pruned) == {(2, 202002, 9), (3, 202002, 1)}
 
-    rows = {tuple(r) for r in spark.read.parquet(target).select("k", "m", "v").collect()}
-    assert rows == {(1, 202001, 5), (2, 202002, 9), (3, 202002, 1), (4, None, 6)}
 
+def test_a_stop_before_the_log_entry_changes_nothing(spark, tmp_path):
+    table = StepTable(spark, str(tmp_path), SCHEMA, "m")
+    table.add("a", spark.createDataFrame([(1, 202001, 5)], SCHEMA), ["202001"])
+    # What a stopped writer leaves: a version that no log entry names, and an unfinished log write.
+    spark.createDataFrame([(1, 202001, 99)], SCHEMA).write.partitionBy("m").parquet(str(tmp_path / "data" / "version=stopped"))
+    (tmp_path / "log" / "_temporary" / "0").mkdir(parents=True)
+    assert _rows(table.read()) == {(1, 202001, 5)}
 
-def test_partition_read_is_pruned_at_the_scan(spark, tmp_path):
-    target = str(tmp_path / "t")
-    rows = spark.createDataFrame([(1, 202001, 5), (2, 202002, 7)], SCHEMA)
-    merge_partitions(spark, target, rows, "m", _keep_largest)
-    pruned = read_partitions(spark, target, "m", [202002])
-    plan = pruned._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and "202002" in plan
-    assert [tuple(r) for r in pruned.select("k", "v").collect()] == [(2, 7)]
+
+def test_a_piece_written_again_replaces_its_former_self(spark, tmp_path):
+    table = StepTable(spark, str(tmp_path), SCHEMA)
+    for piece, value in [("a", 1), ("b", 2), ("a", 3)]:
+        table.add(piece, spark.createDataFrame([(1, 1, value)], SCHEMA))
+    assert _rows(table.read()) == {(1, 1, 2), (1, 1, 3)}
+
+
+def test_a_job_folder_follows_the_version_of_its_tables(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "t.parquet"))
+    before = run_folder(spark, "job", str(tmp_path), "t")
+    assert before == run_folder(spark, "job", str(tmp_path), "t")
+    spark.range(4).write.mode("append").parquet(str(tmp_path / "t.parquet"))
+    assert before != run_folder(spark, "job", str(tmp_path), "t")
 
 
 def test_an_empty_first_batch_leaves_a_table_that_later_ones_fill(spark, tmp_path):
     schema = "sno bigint, observation_date string, province_state string, country_region string, last_update string, confirmed string, deaths string, recovered string"
     row = (1, "01/02/2021", "Ohio", "US", "2021-01-03 00:00:00", "5", "1", "0")
-    batches = [spark.createDataFrame([], schema), spark.createDataFrame([row], schema)]
-    assert daily_latest_merge(spark, batches[:1], str(tmp_path / "a")).count() == 0
+    batches = {"first": spark.createDataFrame([], schema), "second": spark.createDataFrame([row], schema)}
+    assert daily_latest_merge(spark, {"first": batches["first"]}, str(tmp_path / "a")).count() == 0
     assert [r["confirmed"] for r in daily_latest_merge(spark, batches, str(tmp_path / "a")).collect()] == [5]
 
 
