@@ -67,7 +67,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the lines that stand earlier, exactly or within one edit."""
+    """All documents without the lines that stand earlier, exactly or nearly."""
     return line_dedup.remove_repeated(table(spark, folder, "documents"))
 
 

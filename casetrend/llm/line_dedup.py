@@ -1,14 +1,15 @@
 """Remove repeated and nearly repeated lines from documents, with DataFrame functions only.
 
 The first place where a line stands keeps it. Later copies go, and so does a
-line that one inserted, deleted or replaced character turns into an earlier one.
-
-Such lines are found by segments. With one edit allowed, a line is cut into two
-halves, one of which the edit leaves whole. Lines are indexed by their length
-and halves, and probe the index for their own length and the next shorter one.
-Where very many lines share a half, the other half is cut again, until few
-share a bucket or all that can differ is one character. Candidates are verified
-by a banded, bit-parallel edit distance.
+line that a few inserted, deleted or replaced characters turn into an earlier
+one: one for every ten characters of the shorter line, and ten at most, which
+covers a changed word or date.
+
+Such lines are found by segments. Where k edits are allowed, a line is cut into
+k + 1 segments, one of which the edits leave whole. Lines are indexed by their
+segments. Each line looks for those of equally long and shorter lines in its own
+text, at all places to which the edits can have moved them. Candidates are
+verified by a banded, bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -18,13 +19,10 @@ from pyspark.sql import functions as F
 
 from casetrend.sources.storage import work_dir
 
-EDITS = 1
+#: Most edits between two lines; shorter ones may differ by a tenth of their length.
+EDITS = 10
 #: Shorter lines are always kept: a few words can recur by chance.
 SHORTEST = 30
-#: Lines that may share a bucket before it is cut further.
-BUCKET = 64
-#: Lines whose ids travel to every executor to fetch their text; more are fetched by a join.
-BROADCAST_IDS = 500_000
 #: A line's place as one number: doc_id * PLACES + position.
 PLACES = 1 << 31
 
@@ -57,64 +55,84 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.char_length("line") >= SHORTEST).select("doc_id", "position", "line", F.xxhash64("line", F.hash("line")).alias("id"))
 
 
-def bucket(size: str, low: str, high: str) -> str:
-    """Hash of a line but for the characters from low to high, as it would be at the given length."""
-    return f"xxhash64({size}, {low}, {high}, left(line, {low}), right(line, {size} - {high}))"
-
-
-def candidates(lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Pairs of different lines (id, line, first and other_...) that share a bucket, the second one indexed."""
-    ranges = [("n", "n div 2", "n"), ("n", "0", "n div 2"), ("n - 1", "(n - 1) div 2", "n - 1"), ("n - 1", "0", "(n - 1) div 2")]
-    parts = ", ".join(f"struct(b{i} AS bucket, {i} AS range)" for i in range(4))
-    spread = firsts.selectExpr("id", "first", f"inline(array({parts}))")
-    shared = spread.groupBy("bucket").agg(F.count("*").alias("many"), F.min("range").alias("least")).where("many > 1 AND least < 2").select("bucket")
-    members = spread.join(shared, "bucket").select("id", "first", "range").checkpoint()
-    ids = members.select("id").distinct()
-    texts = lines.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi").groupBy("id").agg(F.any_value("line").alias("line"))
-    sized = members.join(texts, "id").withColumn("n", F.char_length("line"))
-    cases = " ".join(f"WHEN {i} THEN struct({size} AS size, {low} AS low, {high} AS high)" for i, (size, low, high) in enumerate(ranges))
-    rows = sized.selectExpr("id", "first", "line", f"inline(array(CASE range {cases} END))").withColumn("bucket", F.expr(bucket("size", "low", "high"))).checkpoint()
-
-    done = []
-    while True:
-        crowded = rows.groupBy("bucket").count().where(f"count > {BUCKET}").select("bucket")
-        wide = rows.where("high - low > 1").join(crowded, "bucket", "left_semi").checkpoint()
-        if wide.isEmpty():
-            done.append(rows)
-            break
-        done.append(rows.join(wide.select("bucket").distinct(), "bucket", "left_anti"))
-        halves = "inline(array(struct(low AS low, (low + high) div 2 AS high), struct((low + high) div 2 AS low, high AS high)))"
-        rows = wide.selectExpr("id", "first", "line", "size", halves).withColumn("bucket", F.expr(bucket("size", "low", "high"))).checkpoint()
+def lowest(size: str) -> str:
+    """Least length of the group that a length belongs to. A group's lines are cut at the same places."""
+    return f"cast({size} - {size} % {group_width(size)} AS int)"
+
+
+def group_width(size: str) -> str:
+    return f"if({size} < 200, 10, shiftleft(10, char_length(bin({size} div 100)) - 1))"
+
+
+def segment(shift: str) -> str:
+    """Hash of segment i of a line, moved by so many characters, with the group that it is cut for."""
+    return f"xxhash64(low, i, substring(line, i * width + {shift} + 1, width))"
+
+
+def cut(lines: DataFrame) -> DataFrame:
+    """One row per segment i, of the given width, that lines of the group ``low`` are cut into for k edits."""
+    sized = lines.withColumn("k", F.expr(f"cast(least(low div 10, {EDITS}) AS int)"))
+    return sized.withColumn("width", F.expr("cast(low div (k + 1) AS int)")).withColumn("i", F.expr("explode(sequence(0, k))"))
+
+
+def indexed(lines: DataFrame) -> DataFrame:
+    """The segments of each line (id, n, line, ...) as it is cut itself."""
+    return cut(lines.withColumn("low", F.expr(lowest("n")))).withColumn("bucket", F.expr(segment("0")))
+
+
+def asked(lines: DataFrame) -> DataFrame:
+    """The places in each line where a whole segment of an equally long or shorter one can stand.
+
+    Some whole segment i has exactly i edits before it, so at most k - i follow.
+    They bound how far it can have moved, given the difference in length.
+    """
+    shortest = f"greatest({SHORTEST}, n - cast(least(n div 11, {EDITS}) AS int))"
+    parts = cut(lines.withColumn("low", F.expr(f"explode(array_distinct(array({lowest('n')}, {lowest(shortest)})))")))
+    least = f"greatest(-i, greatest(0, n - low - {group_width('low')} + 1) - k + i)"
+    most = "least(i, least(k, n - low) + k - i)"
+    moved = parts.where(f"{least} <= {most}").withColumn("shift", F.expr(f"explode(sequence({least}, {most}))"))
+    return moved.select("id", "n", F.expr(segment("shift")).alias("bucket"))
+
+
+def verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Ids of the later line of each pair (id, other_id) that few enough edits separate."""
+    sides = [lines.select(F.col("id").alias(f"{side}id"), *[F.col(c).alias(f"{side}{c}") for c in ("n", "first", "line")]) for side in ("", "other_")]
+    both = pairs.distinct().join(sides[0], "id").join(sides[1], "other_id")
+    longer, shorter = (F.expr(f"if(n >= other_n, {a}, {b})").alias(name) for a, b, name in (("line", "other_line", "longer"), ("other_line", "line", "shorter")))
+    later = F.expr("if(first > other_first, id, other_id)").alias("id")
+    near = both.select(later, longer, shorter, F.expr(f"least(least(n, other_n) div 10, {EDITS})").alias("most"))
+    return near.where(edit_distance("longer", "shorter", EDITS) <= F.col("most")).select("id").distinct()
+
+
+def near_repeated(lines: DataFrame) -> DataFrame:
+    """Ids of the lines (id, n, first, line) that an earlier one nearly equals.
+
+    Lines are first compared with the earliest one that shares a segment. In a
+    large group of near copies this settles most of them, and pairs of settled
+    lines need no comparison.
+    """
+    fits = f"id != other_id AND abs(n - other_n) <= least(least(n, other_n) div 10, {EDITS})"
+    stored = indexed(lines).select("bucket", "id", "n", "first")
+    heads = stored.groupBy("bucket").agg(F.min(F.struct("first", "id", "n")).alias("head"), F.count("*").alias("many")).where("many > 1")
+    heads = heads.select("bucket", F.col("head.id").alias("other_id"), F.col("head.n").alias("other_n"))
+    settled = verified(stored.join(heads, "bucket").where(fits).select("id", "other_id"), lines).checkpoint()
+
+    open_lines, settled_lines = lines.join(settled, "id", "left_anti"), lines.join(settled, "id", "left_semi")
     pairs = []
-    for rows in done:
-        stored = rows.where("size = char_length(line)").select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "first", "line")])
-        # Of two lines of equal length the later one asks.
-        ask = "id != other_id AND (char_length(line) > char_length(other_line) OR first > other_first)"
-        pairs.append(rows.join(stored, "bucket").where(ask).select("id", "first", "line", "other_id", "other_first", "other_line"))
-    found = pairs[0]
-    for more in pairs[1:]:
-        found = found.unionAll(more)
-    return found.dropDuplicates(["id", "other_id"])
+    for asking, others in ((open_lines, lines), (settled_lines, open_lines)):
+        held = indexed(others).select("bucket", F.col("id").alias("other_id"), F.col("n").alias("other_n"))
+        # Of two lines of equal length one asks.
+        pairs.append(asked(asking).join(held, "bucket").where(f"{fits} AND (n > other_n OR n = other_n AND id > other_id)").select("id", "other_id"))
+    return settled.unionAll(verified(pairs[0].unionAll(pairs[1]), lines)).distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """doc_id and position of every line that an earlier one repeats exactly or within one edit."""
+    """doc_id and position of every line that an earlier one repeats exactly or nearly."""
     work_dir(docs.sparkSession)
     lines = split_lines(docs)
     place = F.col("doc_id").cast("decimal(38,0)") * PLACES + F.col("position")
-    n = F.char_length("line")
-    keyed = lines.withColumn("n", n).selectExpr(
-        "id",
-        "doc_id",
-        "position",
-        f"{bucket('n', 'n div 2', 'n')} AS b0",
-        f"{bucket('n', '0', 'n div 2')} AS b1",
-        f"{bucket('(n - 1)', '(n - 1) div 2', '(n - 1)')} AS b2",
-        f"{bucket('(n - 1)', '0', '(n - 1) div 2')} AS b3",
-    )
-    firsts = keyed.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("copies"), *[F.min(f"b{i}").alias(f"b{i}") for i in range(4)]).checkpoint()
-    near = candidates(lines, firsts).where(edit_distance("line", "other_line", EDITS) <= EDITS)
-    near = near.select(F.when(F.col("first") > F.col("other_first"), F.col("id")).otherwise(F.col("other_id")).alias("id")).distinct()
+    firsts = lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.any_value("line").alias("line")).withColumn("n", F.char_length("line")).checkpoint()
+    near = near_repeated(firsts.select("id", "n", "first", "line"))
     known = firsts.where("copies > 1").select("id", "first").join(near.withColumn("near", F.lit(True)), "id", "full")
     return lines.join(known, "id").where(F.col("near").isNotNull() | (place != F.col("first"))).select("doc_id", "position")
 

@@ -119,21 +119,27 @@ def test_quality_and_toxicity_hold_on_documents_kept_from_training(spark, data_d
     assert dict(found)[1] > 0.8 and dict(found)[0] < 0.01
 
 
-def within_one_edit(a: str, b: str) -> bool:
-    front = len(os.path.commonprefix([a, b]))
-    back = len(os.path.commonprefix([a[front:][::-1], b[front:][::-1]]))
-    return max(len(a), len(b)) - front - back <= 1
-
-
-def test_repeated_lines_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "BUCKET", 3)
+def nearly_equal(a: str, b: str) -> bool:
+    """Whether one edit for every ten characters of the shorter text, and ten at most, turn one into the other."""
+    most = min(len(a) // 10, len(b) // 10, 10)
+    if abs(len(a) - len(b)) > most:
+        return False
+    row = list(range(len(b) + 1))
+    for i, c in enumerate(a, 1):
+        before, row = row, [i]
+        for j, d in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (c != d)))
+    return row[-1] <= most
+
+
+def test_repeated_lines_equal_brute_force(spark):
     pick = random.Random(2)
-    base = [prose(i, 8) for i in range(6)]
+    base = [prose(i, words) for i, words in enumerate([5, 6, 8, 12, 16, 30])]
     texts = []
     for _ in range(60):
         lines = []
         for line in pick.choices(base, k=3):
-            for _ in range(pick.randrange(3)):
+            for _ in range(pick.randrange(14)):
                 at = pick.randrange(len(line))
                 line = line[:at] + pick.choice(["", "q", line[at] + "z"]) + line[at + 1 :]
             lines.append(line)
@@ -143,13 +149,18 @@ def test_repeated_lines_equal_brute_force(spark, monkeypatch):
     for i, text in enumerate(texts):
         left = []
         for line in text.split("\n"):
-            if len(line) < line_dedup.SHORTEST or not any(within_one_edit(line, b) for b in before):
+            if len(line) < line_dedup.SHORTEST or not any(nearly_equal(line, b) for b in before):
                 left.append(line)
             if len(line) >= line_dedup.SHORTEST:
                 before.append(line)
         assert got[i] == "\n".join(left)
 
 
+def test_a_line_with_another_date_or_word_is_a_repeat(spark):
+    texts = ["Posted on 12 March 2019 by the editors of the river news page", "Posted on 27 April 2019 by the editors of the river news page", "Posted on 12 March 2019 by the friends of the old stone mill"]
+    assert [r["text"] for r in line_dedup.remove_repeated(documents(spark, texts)).orderBy("doc_id").collect()] == [texts[0], "", texts[2]]
+
+
 def test_banded_distance_is_right_up_to_its_limit(spark):
     pick = random.Random(4)
     rows = []
@@ -161,7 +172,7 @@ def test_banded_distance_is_right_up_to_its_limit(spark):
             at = pick.randrange(len(b) + 1)
             b[at : at + pick.randrange(2)] = pick.choices("abé", k=pick.randrange(2))
         rows.append(tuple(sorted([a, "".join(b) or "a"], key=len, reverse=True)))
-    for most in (1, 2, 3):
+    for most in (1, 2, 3, 10):
         near = spark.createDataFrame(rows, "a string, b string").where(F.length("a") - F.length("b") <= most)
         both = near.select(line_dedup.edit_distance("a", "b", most).alias("own"), F.levenshtein("a", "b").alias("plain"))
         assert both.where(f"(own <= {most} OR plain <= {most}) AND own != plain").count() == 0
