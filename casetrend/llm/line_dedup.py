@@ -21,7 +21,7 @@ from casetrend.sources.storage import work_dir
 
 #: Most edits between two lines; shorter ones may differ by a tenth of their length.
 EDITS = 10
-#: Shorter lines are always kept: a few words can recur by chance.
+#: Shorter lines go only where they repeat exactly: a few words can be nearly equal by chance.
 SHORTEST = 30
 #: A line's place as one number: doc_id * PLACES + position.
 PLACES = 1 << 31
@@ -50,9 +50,9 @@ def edit_distance(longer: str, shorter: str, most: int) -> Column:
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, place, line and its id for every line of at least SHORTEST characters."""
+    """doc_id, position, line and its id for every line that is not blank."""
     lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    return lines.where(F.char_length("line") >= SHORTEST).select("doc_id", "position", "line", F.xxhash64("line", F.hash("line")).alias("id"))
+    return lines.where(F.col("line").rlike(r"\S")).select("doc_id", "position", "line", F.xxhash64("line", F.hash("line")).alias("id"))
 
 
 def lowest(size: str) -> str:
@@ -132,7 +132,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = split_lines(docs)
     place = F.col("doc_id").cast("decimal(38,0)") * PLACES + F.col("position")
     firsts = lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.any_value("line").alias("line")).withColumn("n", F.char_length("line")).checkpoint()
-    near = near_repeated(firsts.select("id", "n", "first", "line"))
+    near = near_repeated(firsts.where(F.col("n") >= SHORTEST).select("id", "n", "first", "line"))
     known = firsts.where("copies > 1").select("id", "first").join(near.withColumn("near", F.lit(True)), "id", "full")
     return lines.join(known, "id").where(F.col("near").isNotNull() | (place != F.col("first"))).select("doc_id", "position")
 

@@ -149,10 +149,9 @@ def test_repeated_lines_equal_brute_force(spark):
     for i, text in enumerate(texts):
         left = []
         for line in text.split("\n"):
-            if len(line) < line_dedup.SHORTEST or not any(nearly_equal(line, b) for b in before):
+            if line not in before and not any(min(len(line), len(b)) >= line_dedup.SHORTEST and nearly_equal(line, b) for b in before):
                 left.append(line)
-            if len(line) >= line_dedup.SHORTEST:
-                before.append(line)
+            before.append(line)
         assert got[i] == "\n".join(left)
 
 
@@ -161,6 +160,11 @@ def test_a_line_with_another_date_or_word_is_a_repeat(spark):
     assert [r["text"] for r in line_dedup.remove_repeated(documents(spark, texts)).orderBy("doc_id").collect()] == [texts[0], "", texts[2]]
 
 
+def test_short_lines_go_where_they_repeat_exactly_and_blank_ones_stay(spark):
+    texts = ["Read more\n\nHome", "Read more\n\n \nRead mode\nHome\nabout"]
+    assert [r["text"] for r in line_dedup.remove_repeated(documents(spark, texts)).orderBy("doc_id").collect()] == [texts[0], "\n \nRead mode\nabout"]
+
+
 def test_banded_distance_is_right_up_to_its_limit(spark):
     pick = random.Random(4)
     rows = []
