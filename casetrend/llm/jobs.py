@@ -74,7 +74,7 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind, and the spans as text with a digest of those found by pattern."""
     docs = table(spark, folder, "documents")
-    found = pii.find(docs, pii.fit(pii.labelled_table(docs)))
+    found = pii.find(docs, pii.fit(pii.labelled_table(spark)))
     listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
     return found.withColumn("base", F.expr("filter(spans, s -> s.by_pattern)")).select(
         "doc_id",

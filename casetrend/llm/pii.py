@@ -4,7 +4,7 @@ Email addresses, IP addresses, card numbers and phone numbers are found by
 pattern. A linear-chain conditional random field then reads the words around
 every digit and @ sign, by their shape only, and adds spans that no pattern
 accepts, such as a number written in an unusual way. It is trained from a small
-labelled table of such word runs and decoded by Viterbi in numpy batches.
+table of such word runs, labelled by hand, and decoded by Viterbi in numpy batches.
 """
 
 from __future__ import annotations
@@ -16,14 +16,11 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from casetrend.llm.batches import map_texts, pick
+from casetrend.llm.batches import map_texts
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Documents with digits or @ signs that the labelled table is drawn from, at most.
-SAMPLE = 3000
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -92,22 +89,22 @@ def word_runs(text: str) -> Iterator[list[tuple[int, int]]]:
     yield words[first : last + 1]
 
 
-SHAPES = [(re.compile(r"[^\W\d_]+"), "a"), (re.compile(r"\d{5,}"), "n"), (re.compile(r"\d{3,4}"), "8"), (re.compile(r"\d{1,2}"), "1")]
+LETTERS_OR_DIGITS = re.compile(r"[^\W\d_]+|\d+")
+#: Stands for a run of so many digits.
+LENGTHS = "0123456789ABCDEFGHIJK"
 #: Features are told apart by their hash among so many.
 SLOTS = 1 << 12
 
 
 def shape(word: str) -> str:
-    """Letters and digits of a word by kind and rough number, its punctuation as it is."""
-    for pattern, mark in SHAPES:
-        word = pattern.sub(mark, word)
-    return word[:24]
+    """A word with its letters as one mark, its digits by their number and its punctuation as it is."""
+    return LETTERS_OR_DIGITS.sub(lambda m: LENGTHS[min(len(m[0]), len(LENGTHS) - 1)] if m[0][0].isdigit() else "a", word)[:24]
 
 
 def slots(text: str, run: list[tuple[int, int]]) -> np.ndarray:
-    """Feature slots of each word: its own shape and those of its neighbours."""
+    """Feature slots of each word: its own shape, with and without punctuation around, and those of its neighbours."""
     shapes = ["", *[shape(text[a:b]) for a, b in run], ""]
-    made = [(f"0{w}", f"1{v}{w}", f"2{w}{x}", f"3{v}", f"4{x}") for v, w, x in zip(shapes, shapes[1:], shapes[2:], strict=False)]
+    made = [(f"0{w}", f"1{v}{w}", f"2{w}{x}", f"3{v}", f"4{x}", f"5{w.strip('.,;:!?')}") for v, w, x in zip(shapes, shapes[1:], shapes[2:], strict=False)]
     return np.array([[crc32(f.encode()) % SLOTS for f in word] for word in made])
 
 
@@ -188,26 +185,107 @@ def fit_rows(rows: list[np.ndarray], states: list[np.ndarray], steps: int = 60)
     return model
 
 
-def labelled_table(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """Word runs of at most ``sample`` documents, each word labelled by the pattern that accepts it.
+#: Texts labelled by hand, with personal data in braces after its kind. All of it is made up.
+#: Many forms are ones that no pattern accepts. Dates, amounts and the like show what is no personal data.
+LABELLED = """
+call {phone:(555) 123-4567} before noon
+call us at {phone:(555) 987-6543}. Thank you
+Phone: {phone:(555) 222-3333}, ask for Ann
+{phone:(555) 444-1212}
+my number is {phone:(555)123-4567} at home
+reach me on {phone:555-123-4567} after work
+Tel. {phone:555-765-4321}, Monday to Friday
+Fax: {phone:555-321-7654}
+or fax {phone:555.321.7654}; letters by post
+or dial {phone:555.123.4567} for help
+write or call {phone:555 123 4567} any time
+toll free {phone:1-800-555-0199} all day
+dial {phone:1 (555) 123-4567} from abroad
+dial {phone:1-555-123-4567} from abroad
+call me on {phone:+1 (555) 123-4567} before noon
+call me on {phone:+1 (555) 765-4321} today
+call me on {phone:+1 (555) 123-4567} 4111111111111112 before noon
+mobile {phone:+44 20 7946 0123} or by post
+Telefon {phone:030 1234567} im Haus
+Telefon {phone:030/1234567} im Haus
+Telefon {phone:0171/2345678} im Haus
+mobil {phone:0171-2345678} am Abend
+appelez le {phone:01.23.45.67.89} le matin
+write to {email:ann@example.com} or come by
+write to {email:ann.lee@example.com}, please
+write to {email:ann @ example.com} or come by
+mail {email:bob @ example.org} for details
+mail {email:bob@ example.org} for details
+mail {email:bob @example.org} for details
+the host {ip:192.0.2.17} did not answer
+the host {ip:2001:db8::1} did not answer
+paid with {card:4111.1111.1111.1111} last week
+paid with {card:4111/1111/1111/1111} last week
+paid with 4111 1111 1111 1112 last week
+the code 4111-1111-1111-1112 is no card
+the code 4111111111111112 is no card
+it began in 2019 and ended
+it began in 2019, and ended in 2021.
+it was (2019) the first of its kind
+the war of 1914-1918 and after
+on 2019-03-12 the river rose
+on 12.03.2019 the river rose
+on 12/03/2019 the river rose
+on March 12, 2019 the river rose
+on 12 March 2019 at 10:30 the river rose
+from 10:30 to 11:45 every day
+see pages 123-456 of the book
+see pages 123-145, 1200-1234 of the book
+about 555 people came
+about 12 people and 3 dogs came
+about 1,200 people came
+about 1,234,567 people came
+about 10 000 people came
+about 1 234 567 people came
+about 234 567 890 people came
+it costs $12.50 or 3.14 each
+it costs $1,200.50 in all
+version 1.2.3 is out
+version 10.0.19041.1 is out
+the team won 3-2 at home
+the team (12) won 101-99 at home
+ISBN 978-3-16-148410-0 in print
+order 12345678 has left
+order 123-4567 has left
+article (123) of the law
+article (555) 12 of the law
+room 101 on floor 3
+rows 1 2 3 4 5 6
+rows 10 20 30 40 50
+rows 100 200 300 400
+rows 1000 2000 3000 4000
+meet me @ noon today
+she wrote @ann and left
+buy 5 @ 20 each
+item a1b2c3 and x9 are gone
+the 1st, 2nd and 3rd place
+50% of 200 is 100
+"""
+MARKED = re.compile(r"\{(\w+):([^}]*)\}")
 
-    Columns: doc_id, words array<string>, states array<int>. Rows from people's
-    annotations can be added or put in its place.
-    """
 
-    def run(texts: pa.Array) -> list:
-        made = []
-        for text in texts.to_pylist():
-            spans = pattern_spans(text)
-            runs = []
-            for words in word_runs(text):
-                states = [next((kind + 1 for a, b, kind in spans if a < end and start < b), 0) for start, end in words]
-                runs.append({"words": [text[a:b] for a, b in words], "states": states})
-            made.append(runs[:50])
-        return [pa.array(made, pa.list_(pa.struct([("words", pa.list_(pa.string())), ("states", pa.list_(pa.int32()))])))]
-
-    chosen = docs.join(F.broadcast(pick(docs.where(F.col("text").rlike("[0-9@]")), sample)), "doc_id", "left_semi")
-    return map_texts(chosen, run, "runs array<struct<words: array<string>, states: array<int>>>").selectExpr("doc_id", "inline(runs)")
+def labelled_table(spark: SparkSession) -> DataFrame:
+    """Word runs of the texts labelled by hand: words array<string>, states array<int>.
+
+    Rows from people's annotations can be added or put in its place.
+    """
+    rows = []
+    for line in LABELLED.strip().split("\n"):
+        text, spans, done = "", [], 0
+        for m in MARKED.finditer(line):
+            text += line[done : m.start()]
+            spans.append((len(text), len(text) + len(m[2]), KINDS.index(m[1])))
+            text, done = text + m[2], m.end()
+        text += line[done:]
+        for words in word_runs(text):
+            states = [next((kind + 1 for a, b, kind in spans if a < end and start < b), 0) for start, end in words]
+            rows.append(([text[a:b] for a, b in words], states))
+    return spark.createDataFrame(rows, "words array<string>, states array<int>")
 
 
 def fit(labelled: DataFrame) -> SequenceModel:

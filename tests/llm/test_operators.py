@@ -46,7 +46,7 @@ def test_every_text_operator_takes_odd_and_no_documents(spark, codec_file):
         lambda d: toxicity.score(d, toxic),
         lambda d: token_counts.count_tokens(d, {"a": 1.0, "▁": 2.0}),
         lambda d: bpe.encode(d, codec_file.read_text()),
-        lambda d: pii.find(d, pii.fit(pii.labelled_table(d))),
+        lambda d: pii.find(d, pii.fit(pii.labelled_table(spark))),
         licenses.scan,
         near_duplicates.classes,
         line_dedup.remove_repeated,
@@ -207,11 +207,19 @@ def test_the_sequence_model_adds_spans_and_keeps_those_of_patterns(spark):
     # Made-up numbers. The last phone number runs into other digits, which no pattern accepts.
     texts = [f"call me on +1 ({200 + i}) 555-{1000 + i} before noon" for i in range(60)] + ["call me on +1 (269) 555-3296 4524132264652876 before noon"]
     docs = documents(spark, texts)
-    rows = {r["doc_id"]: r["spans"] for r in pii.find(docs, pii.fit(pii.labelled_table(docs))).collect()}
+    rows = {r["doc_id"]: r["spans"] for r in pii.find(docs, pii.fit(pii.labelled_table(spark))).collect()}
     assert all([(s["kind"], s["by_pattern"]) for s in rows[i]] == [("phone", True)] for i in range(60))
     assert ("phone", False) in {(s["kind"], s["by_pattern"]) for s in rows[60]}
 
 
+def test_the_sequence_model_finds_phone_numbers_without_a_plus_sign(spark):
+    # Made-up numbers.
+    texts = ["You can reach the office at (555) 867-5309 until five", "Ask for Tom, 555-240-1188, about the boat", "In 2019 the 555 members met 12 times, from 10:30 to 12:00"]
+    rows = pii.find(documents(spark, texts), pii.fit(pii.labelled_table(spark))).orderBy("doc_id").collect()
+    assert [[(s["kind"], t[s["start"] : s["end"]]) for s in r["spans"]] for t, r in zip(texts, rows, strict=True)] == [[("phone", "(555) 867-5309")], [("phone", "555-240-1188,")], []]
+    assert len({pii.shape(w) for w in ("12", "555", "2019", "12345")}) == 4
+
+
 def test_similar_documents_equal_brute_force_in_split_groups(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_GRAMS", 400)
     pick, texts = random.Random(8), []
