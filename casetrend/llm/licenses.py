@@ -34,7 +34,7 @@ TEMPLATES = [
     ("all-rights-reserved", "[copyright <8>] all rights reserved"),
 ]
 #: Every notice and phrase holds one of these.
-TELLING = re.compile(rb"license|permission is|redistribution and|rights\W+reserved", re.IGNORECASE)
+TELLING = re.compile(rb"license|permission[\W_]+is|redistribution[\W_]+and|rights[\W_]+reserved", re.IGNORECASE)
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 ANY = b""
 

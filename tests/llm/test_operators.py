@@ -260,6 +260,13 @@ def test_notices_match_their_mandatory_wording_only(spark):
     assert [r["n_words"] for r in rows] == [8, 3, 8, 8, 5]
 
 
+def test_notices_wrapped_between_any_words_are_found(spark):
+    notice = "Redistribution\n// and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+    granted = "Permission\n * is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction"
+    rows = licenses.scan(documents(spark, ["// " + notice, granted])).orderBy("doc_id").collect()
+    assert [[p["label"] for p in r["notices"]] for r in rows] == [["bsd"], ["mit"]]
+
+
 def test_reordered_benchmark_passages_are_found(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "PASS_BYTES", 300)
     item = prose(50, 40).split()
