@@ -22,7 +22,7 @@ from casetrend.llm.words import mix, ngram_hashes, per_text, split_words
 from casetrend.operators.graph import stars
 from casetrend.sources.storage import work_dir
 
-GRAM_WORDS, SIMILARITY, RECALL = 5, 0.8, 0.997
+GRAM_WORDS, SIMILARITY, RECALL = 5, 0.8, 0.9999
 #: Hashes in a signature, at most.
 SIGNATURE = 128
 #: Five-word runs in one block of a candidate group, about.

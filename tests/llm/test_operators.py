@@ -248,10 +248,15 @@ def test_similar_documents_equal_brute_force_in_split_groups(spark, monkeypatch)
                 if a != b:
                     links[i].add(frozenset(b))
                     links[j].add(frozenset(a))
-    got = {r["doc_id"]: (r["class_id"], r["links"]) for r in near_duplicates.classes(documents(spark, texts), recall=0.9999).collect()}
+    got = {r["doc_id"]: (r["class_id"], r["links"]) for r in near_duplicates.classes(documents(spark, texts)).collect()}
     assert got == {i: (root(i), len(links[i])) for i in range(len(texts))}
 
 
+def test_one_in_ten_thousand_just_similar_pairs_shares_no_band_at_most():
+    bands, rows = near_duplicates.banding(near_duplicates.SIMILARITY, near_duplicates.RECALL)
+    assert (1 - 0.8**rows) ** bands <= 0.0001
+
+
 def test_notices_match_their_mandatory_wording_only(spark):
     texts = ["Released under the terms of the\nMIT License.", "the MIT-licence", "Licensed under the Apache License; version 2.0", "Licensed under the Apache License, version 3.0", "GNU Lesser General public LICENSE!"]
     rows = licenses.scan(documents(spark, texts)).orderBy("doc_id").collect()
