@@ -9,7 +9,7 @@ DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrend.functions.dates import DEFAULT_CHECKPOINTS, as_date, date_columns, span_of
@@ -296,8 +296,8 @@ def county_daily_new(cases: DataFrame, deaths: DataFrame) -> DataFrame:
     return explode_days(diffs, ["uid", "state"], ["new_cases", "new_deaths"], days[0], len(days))
 
 
-def county_series_filled(cases: DataFrame, deaths: DataFrame) -> DataFrame:
-    """Unreported cells carried forward from the same county's last report."""
+def filled_arrays(cases: DataFrame, deaths: DataFrame) -> tuple[DataFrame, list]:
+    """County series as arrays, as reported and (``f_cases``, ``f_deaths``) carried forward; returns (frame, days)."""
     series, days = county_series(cases, deaths)
     filled = series.select(
         "uid",
@@ -312,6 +312,12 @@ def county_series_filled(cases: DataFrame, deaths: DataFrame) -> DataFrame:
         carried_forward("cases").alias("f_cases"),
         carried_forward("deaths").alias("f_deaths"),
     )
+    return filled, days
+
+
+def county_series_filled(cases: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Unreported cells carried forward from the same county's last report."""
+    filled, days = filled_arrays(cases, deaths)
     long = explode_days(
         filled, ["uid", "state"], ["cases", "deaths", "f_cases", "f_deaths"], days[0], len(days)
     )
@@ -326,6 +332,34 @@ def county_series_filled(cases: DataFrame, deaths: DataFrame) -> DataFrame:
     )
 
 
+def monthly_totals_by_level(cases: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Cumulative and new cases and deaths per month for every county, every state and the nation, in one table.
+
+    Counts are cumulative, so a month has those of its last day in the span;
+    they add up over places, never over days. All levels come from one pass
+    over the same county rows, so each level's totals are the sums of the level
+    below. An unreported day counts as the last reported one before it.
+    """
+    filled, days = filled_arrays(cases, deaths)
+    last = {day.replace(day=1): i for i, day in enumerate(days)}
+    ends = F.array(*[F.struct(F.lit(month).alias("month"), F.lit(i + 1).alias("at")) for month, i in last.items()])
+    rows = filled.select("uid", "state", "f_cases", "f_deaths", F.inline(ends)).select(
+        "uid", "state", "month", F.element_at("f_cases", F.col("at")).alias("cases"), F.element_at("f_deaths", F.col("at")).alias("deaths")
+    )
+    sets = [["state", "uid", "month"], ["state", "month"], ["month"]]
+    totals = rows.groupingSets(sets, "state", "uid", "month").agg(
+        F.when(F.grouping("uid") == 0, "county").when(F.grouping("state") == 0, "state").otherwise("nation").alias("level"),
+        F.sum("cases").alias("cases"),
+        F.sum("deaths").alias("deaths"),
+    )
+    by_month = Window.partitionBy("level", "state", "uid").orderBy("month")
+
+    def new(name: str) -> F.Column:
+        return F.when(F.col("month") == F.lit(min(last)), F.col(name)).otherwise(F.col(name) - F.lag(name).over(by_month))
+
+    return totals.select("level", "state", "uid", "month", "cases", "deaths", new("cases").alias("new_cases"), new("deaths").alias("new_deaths"))
+
+
 # ------------------------------------------------------------ county measures
 
 

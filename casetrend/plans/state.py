@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from casetrend.functions.dates import date_columns
 from casetrend.functions.rates import per_100k, percent
 from casetrend.plans.country import daily_new, period_sums, trailing_mean, wide_to_long
-from casetrend.plans.county import county_population_by_state, county_series_long
+from casetrend.plans.county import county_population_by_state, county_series_filled, county_series_long
 
 
 def _start(cases: DataFrame) -> dt.date:
@@ -34,6 +34,11 @@ def state_daily_totals(cases: DataFrame, deaths: DataFrame) -> DataFrame:
     )
 
 
+def state_filled_totals(cases: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Cumulative cases (``total``) per state and day, an unreported county day counting as the last reported one."""
+    return county_series_filled(cases, deaths).groupBy("state", "date").agg(F.sum("cases").alias("total"))
+
+
 def state_daily_new(cases: DataFrame, deaths: DataFrame) -> DataFrame:
     totals = state_daily_totals(cases, deaths)
     out = daily_new(totals, ["state"], {"cases": "new_cases", "deaths": "new_deaths"}, _start(cases))

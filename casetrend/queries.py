@@ -12,12 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casetrend.plans import areas as area_plans
 from casetrend.plans import country as country_plans
 from casetrend.plans import county as county_plans
+from casetrend.plans import curves as curve_plans
 from casetrend.plans import daily as daily_plans
 from casetrend.plans import exports as export_plans
+from casetrend.plans import history as history_plans
 from casetrend.plans import incremental as step_plans
 from casetrend.plans import models as model_plans
+from casetrend.plans import places as place_plans
 from casetrend.plans import reconcile as reconcile_plans
 from casetrend.plans import state as state_plans
 from casetrend.sources.storage import run_folder
@@ -119,9 +123,29 @@ def state_corrections(spark: SparkSession, base: str) -> DataFrame:
     return county_plans.state_corrections(*_t(spark, base, "county_cases", "county_deaths"))
 
 
+def monthly_totals_by_level(spark: SparkSession, base: str) -> DataFrame:
+    return county_plans.monthly_totals_by_level(*_t(spark, base, "county_cases", "county_deaths"))
+
+
+def county_area_death_rates(spark: SparkSession, base: str, radius_km: float = 100) -> DataFrame:
+    return area_plans.county_area_death_rates(*_t(spark, base, "county_deaths"), radius_km)
+
+
+def county_death_rate_outliers(spark: SparkSession, base: str, radius_km: float = 100, false_share: float = 0.05) -> DataFrame:
+    return area_plans.county_death_rate_outliers(*_t(spark, base, "county_deaths"), radius_km, false_share)
+
+
 # ------------------------------------------------------------ state series
 
 
+def state_case_waves(spark: SparkSession, base: str, threshold: int = 200, quiet_days: int = 14) -> DataFrame:
+    return curve_plans.state_case_waves(*_t(spark, base, "county_cases", "county_deaths"), threshold, quiet_days)
+
+
+def state_growth_changes(spark: SparkSession, base: str, min_days: int = 14, penalty: float = 2.0) -> DataFrame:
+    return curve_plans.state_growth_changes(*_t(spark, base, "county_cases", "county_deaths"), min_days, penalty)
+
+
 def state_daily_totals(spark: SparkSession, base: str) -> DataFrame:
     return state_plans.state_daily_totals(*_t(spark, base, "county_cases", "county_deaths"))
 
@@ -314,6 +338,28 @@ def approx_heavy_places(spark: SparkSession, base: str, min_share: float = 0.01)
     return daily_plans.approx_heavy_places(*_t(spark, base, "daily_reports"), min_share)
 
 
+def country_totals_as_known(spark: SparkSession, base: str) -> DataFrame:
+    return history_plans.country_totals_as_known(*_t(spark, base, "daily_reports"))
+
+
+def distinct_places_by_period(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Distinct places per country and span of months, from the monthly summaries kept under ``target``."""
+    target = target or run_folder(spark, "distinct_places_by_period", base, "daily_reports")
+    summaries = place_plans.place_summaries(spark, target)
+    place_plans.add_reports(summaries, "all reports", read_table(spark, base, "daily_reports"))
+    return place_plans.distinct_places_by_period(summaries.read())
+
+
+def misspelt_place_names(spark: SparkSession, base: str, max_distance: int = 2) -> DataFrame:
+    return place_plans.misspelt_place_names(
+        *_t(spark, base, "daily_reports", "country_cases", "country_deaths", "state_list"), max_distance=max_distance
+    )
+
+
+def state_source_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return reconcile_plans.state_source_reconciliation(*_t(spark, base, "daily_reports", "state_list", "county_cases", "county_deaths"))
+
+
 def daily_vs_wide_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return reconcile_plans.daily_vs_wide_reconciliation(
         *_t(spark, base, "daily_reports", "country_cases", "country_deaths")
@@ -349,6 +395,12 @@ def state_case_forecast(spark: SparkSession, base: str, horizon: int = 14) -> Da
     return model_plans.state_case_forecast(*_t(spark, base, "county_cases", "county_deaths"), horizon=horizon)
 
 
+def state_case_forecast_backtest(spark: SparkSession, base: str, horizon: int = 14, min_history: int = 56) -> DataFrame:
+    return model_plans.state_case_forecast_backtest(
+        *_t(spark, base, "county_cases", "county_deaths"), horizon=horizon, min_history=min_history
+    )
+
+
 def county_curve_clusters(spark: SparkSession, base: str, k: int = 6) -> DataFrame:
     return model_plans.county_curve_clusters(*_t(spark, base, "county_cases", "county_deaths"), k=k)
 
