@@ -1,8 +1,9 @@
 """Corpus jobs over a folder of tables: each is a function of (spark, tables folder).
 
 The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality,
-toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding) as
-Parquet. Tokenizer files lie in the folder that TOKENIZER_DIR names.
+toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and
+``embeddings`` (vec_id, embedding, label) as Parquet. Tokenizer files lie in the
+folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrend.llm import bpe, decontamination, licenses, line_dedup, near_duplicates, pii, quality, token_counts, toxicity, vector_search
+from casetrend.llm import bpe, decontamination, licenses, line_dedup, near_duplicates, page_text, pii, quality, token_counts, toxicity, vector_codes, vector_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +108,13 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold half of a benchmark item or more, with the item and the share."""
     return decontamination.find(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of all vectors with their errors, and a digest of the codebooks."""
+    return vector_codes.encode(table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract(table(spark, folder, "pages"))

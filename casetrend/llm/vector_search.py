@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 #: Vectors in a block; blocks that one task searches; queries that it answers.
 BLOCK_ROWS, TASK_BLOCKS, TASK_QUERIES = 256, 32, 4096
 
+#: A vector that can be compared: with components, all of them finite.
+USABLE = "size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))"
+
 
 def quantize(vectors: DataFrame, levels: int = 256) -> DataFrame:
     """id and floor(levels * x) of each component x; vectors that are NULL, empty or hold NULL or a non-finite component are left out."""
-    usable = "size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))"
-    return vectors.where(f"vec_id IS NOT NULL AND {usable}").selectExpr("vec_id AS id", f"transform(embedding, x -> floor({levels} * double(x))) AS vector")
+    return vectors.where(f"vec_id IS NOT NULL AND {USABLE}").selectExpr("vec_id AS id", f"transform(embedding, x -> floor({levels} * double(x))) AS vector")
 
 
 def pack(rows: DataFrame, size: int) -> DataFrame:
