@@ -94,7 +94,13 @@ def test_token_count_is_that_of_the_cheapest_split(text):
 
     parts = token_counts.PRETOKENS.findall(" " + text) if text else []
     want = sum(cheapest(p.replace(" ", "▁"))[1] for p in parts)
-    assert counter.total(text) == want == counter.total(text)
+    assert counter.totals([text, text, ""]) == [want, want, 0] and counter.totals([text]) == [want]
+
+
+def test_every_usual_piece_has_a_cost_by_its_rank():
+    costs = token_counts.read_vocabulary(str(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    assert costs["▁the"] < costs["▁river"] and "<s>" not in costs and "<0x41>" not in costs
+    assert token_counts.TrieCounter(costs).totals(["the of the"]) == [3]
 
 
 def test_ids_and_decoded_text_equal_the_library(codec_file):
