@@ -23,8 +23,8 @@ from casetrend.sources.storage import work_dir
 EDITS = 10
 #: Shorter lines go only where they repeat exactly: a few words can be nearly equal by chance.
 SHORTEST = 30
-#: A line's place as one number: doc_id * PLACES + position.
-PLACES = 1 << 31
+#: A line's place as one number: (doc_id * TEXTS + mark of the whole text) * PLACES + position.
+TEXTS, PLACES = 1 << 30, 1 << 31
 
 
 def edit_distance(longer: str, shorter: str, most: int) -> Column:
@@ -49,10 +49,15 @@ def edit_distance(longer: str, shorter: str, most: int) -> Column:
     return F.expr(f"aggregate({masks}, {first}, (s, e) -> {step}, s -> s.d + bit_count(s.p & {rest}) - bit_count(s.n & {rest}))")
 
 
+def mark() -> Column:
+    """Tells apart different texts under one doc_id."""
+    return F.pmod(F.xxhash64("text"), F.lit(TEXTS))
+
+
 def split_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, position, line and its id for every line that is not blank."""
-    lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    return lines.where(F.col("line").rlike(r"\S")).select("doc_id", "position", "line", F.xxhash64("line", F.hash("line")).alias("id"))
+    """doc_id, mark of its text, position, line and its id for every line that is not blank."""
+    lines = docs.where("doc_id IS NOT NULL").select("doc_id", mark().alias("mark"), F.posexplode(F.split("text", "\n")).alias("position", "line"))
+    return lines.where(F.col("line").rlike(r"\S")).select("doc_id", "mark", "position", "line", F.xxhash64("line", F.hash("line")).alias("id"))
 
 
 def lowest(size: str) -> str:
@@ -127,14 +132,14 @@ def near_repeated(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """doc_id and position of every line that an earlier one repeats exactly or nearly."""
+    """doc_id, mark of the text and position of every line that an earlier one repeats exactly or nearly."""
     work_dir(docs.sparkSession)
     lines = split_lines(docs)
-    place = F.col("doc_id").cast("decimal(38,0)") * PLACES + F.col("position")
+    place = (F.col("doc_id").cast("decimal(38,0)") * TEXTS + F.col("mark")) * PLACES + F.col("position")
     firsts = lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.any_value("line").alias("line")).withColumn("n", F.char_length("line")).checkpoint()
     near = near_repeated(firsts.where(F.col("n") >= SHORTEST).select("id", "n", "first", "line"))
     known = firsts.where("copies > 1").select("id", "first").join(near.withColumn("near", F.lit(True)), "id", "full")
-    return lines.join(known, "id").where(F.col("near").isNotNull() | (place != F.col("first"))).select("doc_id", "position")
+    return lines.join(known, "id").where(F.col("near").isNotNull() | (place != F.col("first"))).select("doc_id", "mark", "position")
 
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
@@ -142,14 +147,14 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
 
     A document whose lines all stand earlier keeps an empty text, NULL stays
     NULL, and a row without a doc_id is left alone. ``doc_id`` must be an
-    integer; n_chars, where there is one, follows the text.
+    integer; n_chars, where there is one, follows the text. Rows with one doc_id
+    but different texts are documents of their own. A row that is repeated exactly
+    counts as one document, and each copy keeps the same lines.
     """
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("position").alias("gone"))
-    gone = gone.select(F.col("doc_id").alias("gone_from"), "gone")
-    joined = docs.join(gone, docs["doc_id"] == gone["gone_from"], "left")
-    rows = F.expr("transform(array(split(text, '\\n')), rows -> array_join(transform(array_except(sequence(0, size(rows) - 1), gone), i -> rows[i]), '\\n'))[0]")
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(rows)
-    cleaned = joined.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("gone").isNull(), F.col("n_chars")).otherwise(F.char_length("text")))
-    return cleaned.select(docs.columns)
+    gone = repeated_lines(docs).groupBy("doc_id", "mark").agg(F.collect_set("position").alias("gone"))
+    # The row travels in a column of its own, so no name in it can clash.
+    marked = docs.select(F.struct("*").alias("row"), "doc_id", mark().alias("mark")).join(gone, ["doc_id", "mark"], "left")
+    kept = "transform(array(split(row.text, '\\n')), rows -> array_join(transform(array_except(sequence(0, size(rows) - 1), gone), i -> rows[i]), '\\n'))[0]"
+    cleaned = marked.withColumn("text", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.expr(kept)))
+    changed = {"text": F.col("text"), "n_chars": F.when(F.col("gone").isNull(), F.col("row")["n_chars"]).otherwise(F.char_length("text"))} if "n_chars" in docs.columns else {"text": F.col("text")}
+    return cleaned.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

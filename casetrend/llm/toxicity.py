@@ -2,9 +2,11 @@
 
 Only whole documents are labelled, yet what makes one toxic is usually a
 single sentence. Each sentence gets a probability from its words, and the
-document's is that at least one sentence is toxic (noisy-or). Training goes
-through that combination, so the document labels teach the sentence model,
-which then also says where the offending sentences are.
+document's is that at least one sentence is toxic (noisy-or). Only sentences that
+are more likely toxic than not add up, so the many slight doubts of a long clean
+text don't. A document without such a sentence scores as its worst one does.
+Training goes through that combination, so the document labels teach the
+sentence model, which then also says where the offending sentences are.
 """
 
 from __future__ import annotations
@@ -74,7 +76,9 @@ class ToxicityModel:
             return np.zeros(len(texts)), pa.array(found, OFFENDING)
         slots, sentence, owner = sentences(words)
         z = self.logits(slots, sentence)
-        score = -np.expm1(-np.bincount(owner, softplus(z), len(texts)))
+        score = np.zeros(len(texts))
+        np.maximum.at(score, owner, sigmoid(z))
+        score = np.maximum(score, -np.expm1(-np.bincount(owner, np.where(z > 0, softplus(z), 0), len(texts))))
         if (z > 0).any():
             # Lower-casing keeps the number of characters in all but a few rare letters.
             character = np.cumsum((words.data & 0xC0) != 0x80)
@@ -97,20 +101,28 @@ def fit_rows(word: np.ndarray, sentence: np.ndarray, owner: np.ndarray, plain: n
 
     ``word`` and ``sentence`` say which sentences hold which words, ``owner``
     which document each of them is in, and ``plain`` how many sentences without
-    a telling word each document has: those all count alike.
+    a telling word each document has: those all count alike. In the first half of
+    the steps every sentence counts, so that all words can show what they tell.
     """
     w, bias, scale = np.zeros(width), -6.0, np.full(width, 1e-8)
-    for _ in range(steps):
+    for step in range(steps):
         z = np.bincount(sentence, w[word], len(owner)) + bias
-        total = np.maximum(np.bincount(owner, softplus(z), len(toxic)) + plain * softplus(bias), 1e-9)
+        share, rest = np.ones(len(owner)), plain * softplus(bias)
+        if 2 * step >= steps:
+            # As in scoring: offending sentences count, or else the worst one of the document.
+            worst = np.full(len(toxic), -np.inf)
+            np.maximum.at(worst, owner, z)
+            share, rest = ((z > 0) | (z == worst[owner])).astype(float), 0
+        total = np.maximum(np.bincount(owner, share * softplus(z), len(toxic)) + rest, 1e-9)
         pull = np.where(toxic == 1, -1 / np.expm1(np.minimum(total, 500)), 1.0) / len(toxic)
-        slope = pull[owner] * sigmoid(z)
+        slope = share * pull[owner] * sigmoid(z)
         g = np.bincount(word, slope[sentence], width)
         scale += g * g
         rate = 0.5 / np.sqrt(scale)
         w -= rate * g
         w = np.sign(w) * np.maximum(np.abs(w) - rate * sparsity, 0)
-        bias = min(bias - np.clip(20 * (slope.sum() + pull @ plain * sigmoid(bias)), -0.2, 0.2), -3.0)
+        if 2 * step < steps:
+            bias = min(bias - np.clip(20 * (slope.sum() + pull @ plain * sigmoid(bias)), -0.2, 0.2), -3.0)
     return w, float(bias)
 
 
@@ -167,6 +179,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id, score (0 to 1) and the offending sentences of every document.
 
     ``offending`` gives each such sentence's first and last character (from 0)
-    and probability. NULL counts as an empty text, which scores 0.
+    and probability; a document that scores above 0.5 has one at least. NULL counts
+    as an empty text, which scores 0.
     """
     return map_texts(docs, model.score, "score double, offending array<struct<first: bigint, last: bigint, p: double>>")

@@ -138,6 +138,17 @@ def nearly_equal(a: str, b: str) -> bool:
     return row[-1] <= most
 
 
+def test_long_clean_texts_are_not_toxic(spark):
+    # Made-up stand-in for an offensive word.
+    texts = [prose(i, 40) + (". you grublok" if i % 3 == 0 else ".") for i in range(300)]
+    docs = documents(spark, texts)
+    model = toxicity.fit(docs, docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS toxic"))
+    asked = documents(spark, [". ".join([prose(i, 6) for i in range(50)] * 400), "The mill is old. you grublok. The water runs."])
+    clean, toxic = toxicity.score(asked, model).orderBy("doc_id").collect()
+    assert clean.score < 0.1 and clean.offending == []
+    assert toxic.score >= 0.7 and len(toxic.offending) == 1
+
+
 def test_repeated_lines_equal_brute_force(spark):
     pick = random.Random(2)
     base = [prose(i, words) for i, words in enumerate([5, 6, 8, 12, 16, 30])]
@@ -171,6 +182,16 @@ def test_short_lines_go_where_they_repeat_exactly_and_blank_ones_stay(spark):
     assert [r["text"] for r in line_dedup.remove_repeated(documents(spark, texts)).orderBy("doc_id").collect()] == [texts[0], "\n \nRead mode\nabout"]
 
 
+def test_lines_of_texts_with_one_id_stay_apart(spark):
+    rows = [(5, "A one\nB two", 1, 2), (5, "X three\nA one", 3, 4), (5, "X three\nA one", 3, 4), (None, "A one", 5, 6), (6, "A one\nnew", 7, 8)]
+    got = line_dedup.remove_repeated(spark.createDataFrame(rows, "doc_id bigint, text string, gone int, mark int"))
+    assert got.columns == ["doc_id", "text", "gone", "mark"]
+    texts = {r.gone: r.text for r in got.collect()}
+    # One of the two texts keeps the line that both hold.
+    assert {texts[1], texts[3]} in ({"A one\nB two", "X three"}, {"B two", "X three\nA one"}) and texts[5] == "A one" and texts[7] == "new"
+    assert got.count() == 5
+
+
 def test_banded_distance_is_right_up_to_its_limit(spark):
     pick = random.Random(4)
     rows = []
