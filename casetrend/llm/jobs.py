@@ -79,9 +79,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
     return found.withColumn("base", F.expr("filter(spans, s -> s.by_pattern)")).select(
         "doc_id",
-        *[F.expr(f"size(filter(base, s -> s.kind = '{kind}'))").cast("bigint").alias(f"n_{kind}") for kind in pii.KINDS],
+        *[F.expr(f"size(filter(base, s -> s.kind = '{kind}'))").cast("bigint").alias(f"n_{kind}") for kind in pii.PATTERNS],
         F.sha2(F.expr(listed.format("base")), 256).alias("base_sha256"),
         F.expr(listed.format("spans")).alias("spans"),
+        F.size("spans").cast("bigint").alias("n_spans"),
     )
 
 

@@ -5,6 +5,7 @@ pattern. A linear-chain conditional random field then reads the words around
 every digit and @ sign, by their shape only, and adds spans that no pattern
 accepts, such as a number written in an unusual way. It is trained from a small
 table of such word runs, labelled by hand, and decoded by Viterbi in numpy batches.
+Only the model finds secrets, such as access tokens and keys.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetrend.llm.batches import map_texts
 
-KINDS = ["email", "ip", "card", "phone"]
+#: Kinds with a pattern, and after them those that only the sequence model finds.
+PATTERNS = ["email", "ip", "card", "phone"]
+KINDS = [*PATTERNS, "secret"]
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -43,11 +46,12 @@ def pattern_spans(text: str) -> list[Span]:
     spans, done, at = [], 0, text.find("@")
     while at >= 0:
         if domain := DOMAIN.match(text, at):
-            before = text[done:at]
-            local = len(before) - len(before.rstrip(LOCAL_PART))
-            if local:
+            start = at
+            while start > done and text[start - 1] in LOCAL_PART:
+                start -= 1
+            if start < at:
                 done = domain.end()
-                spans.append((at - local, done, 0))
+                spans.append((start, done, 0))
         at = text.find("@", at + 1)
     for island in NUMERIC.finditer(text):
         if island.end() - island.start() < 7:
@@ -96,15 +100,25 @@ LENGTHS = "0123456789ABCDEFGHIJK"
 SLOTS = 1 << 12
 
 
+#: Long runs of letters and digits mixed, as keys and tokens have them.
+MIXED = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{16,}+")
+
+
 def shape(word: str) -> str:
     """A word with its letters as one mark, its digits by their number and its punctuation as it is."""
+    if len(word) >= 16:
+        word = MIXED.sub("\N{KEY}", word)
     return LETTERS_OR_DIGITS.sub(lambda m: LENGTHS[min(len(m[0]), len(LENGTHS) - 1)] if m[0][0].isdigit() else "a", word)[:24]
 
 
+#: Marks around a word that don't belong to it.
+MARKS = ".,;:!?\"'#%&*$"
+
+
 def slots(text: str, run: list[tuple[int, int]]) -> np.ndarray:
     """Feature slots of each word: its own shape, with and without punctuation around, and those of its neighbours."""
     shapes = ["", *[shape(text[a:b]) for a, b in run], ""]
-    made = [(f"0{w}", f"1{v}{w}", f"2{w}{x}", f"3{v}", f"4{x}", f"5{w.strip('.,;:!?')}") for v, w, x in zip(shapes, shapes[1:], shapes[2:], strict=False)]
+    made = [(f"0{w}", f"1{v}{w}", f"2{w}{x}", f"3{v}", f"4{x}", f"5{w.strip(MARKS)}") for v, w, x in zip(shapes, shapes[1:], shapes[2:], strict=False)]
     return np.array([[crc32(f.encode()) % SLOTS for f in word] for word in made])
 
 
@@ -263,6 +277,22 @@ meet me @ noon today
 she wrote @ann and left
 buy 5 @ 20 each
 item a1b2c3 and x9 are gone
+token = {secret:"3f9c0a7be21d4856aa07c3e9b1f2d4c6"} and then
+token = {secret:"b81e07d3c5fa49260e7d1c8b3a9f5e42"}. The next
+token = {secret:"0d4e6f8a1b3c5d7e9f1a2b3c4d5e6f7a"}, which
+key = {secret:'Zx81LmQ0vT7rYp3NdK5sWb2H'} for all
+key: {secret:9fK2mQ7xLp4RtV8wZc1N} in the file
+secret_key={secret:h7Gt5Fr4De3Sw2Aq1Zx9} was set
+export {secret:API_KEY=q8W7e6R5t4Y3u2I1o0Pa} in the shell
+the password is {secret:"tR5yU7iO9pL1kJ3hG5fD"} for now
+login with {secret:tok_4eC39HqLyjWDarjtT1zdp7dc} from the list
+commit 5d41402abc4b2a76b9719d911017c592 has the change
+see commit 7d793037a0760186574b0282f2f435e7 for more
+order AB12CD34EF56GH78IJ has left
+part 12AB34CD56EF78GH90 is in store
+the file report2019final2020draft is gone
+x = 12 and y = "34" hold
+width = "1200" height = "800"
 the 1st, 2nd and 3rd place
 50% of 200 is 100
 """
@@ -290,7 +320,7 @@ def labelled_table(spark: SparkSession) -> DataFrame:
 
 def fit(labelled: DataFrame) -> SequenceModel:
     """Fit on a small labelled table (words array<string>, states array<int>)."""
-    table = labelled.where("size(words) BETWEEN 1 AND 200").select("words", "states").toArrow()
+    table = labelled.where("size(words) > 0").select("words", "states").toArrow()
     rows, states = [], []
     for words, own in zip(table["words"].to_pylist(), table["states"].to_pylist(), strict=True):
         ends = np.cumsum([len(w) + 1 for w in words]).tolist()
@@ -299,6 +329,12 @@ def fit(labelled: DataFrame) -> SequenceModel:
     return fit_rows(rows, states)
 
 
+def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """A span without quotation marks around it and punctuation behind it."""
+    span = text[start:end].rstrip(MARKS)
+    return start + len(span) - len(span.lstrip("\"'")), start + len(span)
+
+
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string()), ("by_pattern", pa.bool_())]))
 
 
@@ -320,7 +356,7 @@ def find(docs: DataFrame, model: SequenceModel) -> DataFrame:
             for i in range(1, len(words) + 1):
                 if i < len(words) and states[i] == states[start]:
                     continue
-                first, last = words[start][0], words[i - 1][1]
+                first, last = trimmed(texts[number], words[start][0], words[i - 1][1])
                 if states[start] and not any(a < last and first < b for a, b, *_ in taken):
                     found[number].append((first, last, int(states[start]) - 1, False))
                 start = i

@@ -239,11 +239,23 @@ def test_the_sequence_model_adds_spans_and_keeps_those_of_patterns(spark):
     assert ("phone", False) in {(s["kind"], s["by_pattern"]) for s in rows[60]}
 
 
+def test_the_sequence_model_finds_secrets(spark):
+    # Made-up tokens. A commit's name looks like one, but gives nothing away.
+    secrets = ['token = "{}" of', "token = '{}', and", "my_key={}", 'use token = "{}"### now']
+    tokens = [f"{i:x}7f3a9c{i * 77777:x}e4b1d05c8a62f{i}" for i in range(101, 141)]
+    texts = [secrets[i % 3].format(t) if i % 3 < 2 else f"set {secrets[i % 4].format(t)} here" for i, t in enumerate(tokens)]
+    plain = ["commit 9e107d9d372bb6826bd81d3542a419d6 has the fix", "the year 2019 was dry", "width = 1200 of it"]
+    rows = pii.find(documents(spark, texts + plain), pii.fit(pii.labelled_table(spark))).orderBy("doc_id").collect()
+    found = [[t[s.start : s.end] for s in r.spans if s.kind == "secret"] for t, r in zip(texts, rows)]
+    right = sum(any(token in span for span in spans) for token, spans in zip(tokens, found))
+    assert right >= 36 and not any(r.spans for r in rows[len(texts) :])
+
+
 def test_the_sequence_model_finds_phone_numbers_without_a_plus_sign(spark):
     # Made-up numbers.
     texts = ["You can reach the office at (555) 867-5309 until five", "Ask for Tom, 555-240-1188, about the boat", "In 2019 the 555 members met 12 times, from 10:30 to 12:00"]
     rows = pii.find(documents(spark, texts), pii.fit(pii.labelled_table(spark))).orderBy("doc_id").collect()
-    assert [[(s["kind"], t[s["start"] : s["end"]]) for s in r["spans"]] for t, r in zip(texts, rows, strict=True)] == [[("phone", "(555) 867-5309")], [("phone", "555-240-1188,")], []]
+    assert [[(s["kind"], t[s["start"] : s["end"]]) for s in r["spans"]] for t, r in zip(texts, rows, strict=True)] == [[("phone", "(555) 867-5309")], [("phone", "555-240-1188")], []]
     assert len({pii.shape(w) for w in ("12", "555", "2019", "12345")}) == 4
 
 
