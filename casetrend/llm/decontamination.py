@@ -8,7 +8,8 @@ The marked share of the item is its coverage, whatever order its parts stand in.
 
 from __future__ import annotations
 
-from functools import reduce
+import posixpath
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from casetrend.llm.batches import map_texts
 from casetrend.llm.words import ngram_hashes, split_words
+from casetrend.sources.storage import work_dir
 
 #: Words in a seed, and the share of an item's words from which a document counts as contaminated.
 SEED_WORDS, COVERAGE = 5, 0.5
@@ -88,11 +90,13 @@ def find(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> D
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = 1 + total // PASS_BYTES
 
-    def one(number: int) -> DataFrame:
+    folder, columns = posixpath.join(work_dir(spark), f"benchmark-leaks-{uuid.uuid4().hex}"), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {kind}, coverage double"
+    # One pass after the other, so the driver holds the seeds of one at a time.
+    for number in range(passes):
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
         seeds = spark.sparkContext.broadcast(Seeds(table["item_id"].to_pylist(), table["text"].combine_chunks().cast(pa.string())))
         shape = pa.list_(pa.struct([("item_id", table.schema.field("item_id").type), ("coverage", pa.float64())]))
         found = map_texts(docs, lambda texts: [pa.array(seeds.value.find(texts, coverage), shape)], f"found array<struct<item_id: {kind}, coverage: double>>")
-        return found.selectExpr("doc_id", "inline(found)")
-
-    return reduce(DataFrame.unionAll, map(one, range(passes)))
+        found.selectExpr("doc_id", "inline(found)").write.parquet(f"{folder}/pass={number}")
+        seeds.destroy()
+    return spark.read.schema(f"{columns}, pass int").parquet(folder).drop("pass")

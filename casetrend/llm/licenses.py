@@ -24,17 +24,29 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 #: Label and wording of each notice.
 TEMPLATES = [
     ("mit", "[released] [licensed] [distributed] under the [terms of the] mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction"),
+    (
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction "
+        "[including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software "
+        "and to permit persons to whom the software is furnished to do so subject to the following conditions]",
+    ),
     ("apache", "licensed under the apache license version 2 0 [the license]"),
     ("gpl", "[this <2> is] licensed under the [terms of the] gnu [lesser] [affero] general public license [version <2>]"),
     ("gpl", "under the terms of the gnu [lesser] [affero] general public license as published by the free software foundation"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("isc", "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted"),
+    ("mpl", "subject to the [terms of the] mozilla public license [v] [version] <2>"),
+    ("epl", "under the [terms of the] eclipse public license [v] [version] <2>"),
+    ("boost", "distributed under the boost software license version 1 0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("cc0", "waived all copyright and related or neighboring rights to"),
     ("cc-by-nc", "licensed under [a] [the] cc by nc [sa] [nd] <2>"),
     ("cc-by", "licensed under [a] [the] cc by [sa] [nd] 4 0"),
+    ("cc-by-nc", "licensed under [a] [the] creative commons attribution noncommercial [sharealike] [noderivatives] [noderivs] <2> [international] [unported] [generic] license"),
+    ("cc-by-nc", "licensed under [a] [the] creative commons attribution non commercial [share alike] [no derivatives] [no derivs] <2> [international] [unported] [generic] license"),
+    ("cc-by", "licensed under [a] [the] creative commons attribution [sharealike] [share alike] [noderivatives] [no derivatives] <2> [international] [unported] [generic] license"),
     ("all-rights-reserved", "[copyright <8>] all rights reserved"),
 ]
-#: Every notice and phrase holds one of these.
-TELLING = re.compile(rb"license|permission[\W_]+is|redistribution[\W_]+and|rights[\W_]+reserved", re.IGNORECASE)
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 ANY = b""
 
@@ -57,6 +69,12 @@ class Template:
                 self.words.append(token.encode())
         self.starts = {self.words[s] for s in self.reach({0}) if s < len(self.words)}
 
+    def anchor(self) -> bytes:
+        """The longest two words in a row that every notice of this template holds."""
+        always = [not any(a <= i < b for a, ends in self.jumps.items() for b in ends) for i in range(len(self.words))]
+        pairs = [b" ".join(self.words[i : i + 2]) for i in range(len(self.words) - 1) if always[i] and always[i + 1]]
+        return max(pairs, key=len)
+
     def reach(self, states: set[int]) -> set[int]:
         """The states and all that they may jump to."""
         todo, seen = list(states), set(states)
@@ -80,6 +98,12 @@ class Template:
 
 
 COMPILED = [Template(*row) for row in TEMPLATES]
+#: Only texts that hold one of these two words in a row can hold a notice or a phrase.
+ANCHORS = sorted({template.anchor() for template in (*COMPILED, *(Template(label, phrase) for phrase, label in PHRASES.items()))})
+STARTS = b"".join(sorted({anchor[:1] for anchor in ANCHORS}))
+TELLING = re.compile(
+    rb"(?<![0-9a-z\x80-\xff])(?=[%b])(?:%b)" % (STARTS, b"|".join(anchor.replace(b" ", rb"[\W_]+") for anchor in ANCHORS)), re.IGNORECASE
+)
 PLACES = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 

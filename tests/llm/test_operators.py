@@ -311,6 +311,26 @@ def test_notices_wrapped_between_any_words_are_found(spark):
     assert [[p["label"] for p in r["notices"]] for r in rows] == [["bsd"], ["mit"]]
 
 
+def test_notices_of_further_licenses_are_found(spark):
+    notices = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "Licensed under the Creative Commons Attribution-ShareAlike 3.0 Unported License": "cc-by",
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Creative Commons Attribution is a family of licenses": None,
+    }
+    rows = licenses.scan(documents(spark, list(notices))).orderBy("doc_id").collect()
+    assert [[p["label"] for p in r["notices"]] for r in rows] == [[label] if label else [] for label in notices.values()]
+
+
+def test_every_template_passes_the_first_look():
+    for template in licenses.COMPILED:
+        wording = b" ".join(template.words[i] for i in range(len(template.words)) if template.words[i])
+        assert licenses.TELLING.search(wording.replace(b" ", b",\n * ").upper())
+
+
 def test_reordered_benchmark_passages_are_found(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "PASS_BYTES", 300)
     item = prose(50, 40).split()
