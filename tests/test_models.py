@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetrend import queries
+from casetrend.operators.ranking import rank_within
 from casetrend.plans import models
 
 
@@ -237,3 +238,20 @@ def test_clusters_assign_each_county_once(spark, data_dir):
     for r in rows:
         sizes[r["cluster"]] = sizes.get(r["cluster"], 0) + 1
     assert all(r["cluster_size"] == sizes[r["cluster"]] for r in rows)
+
+
+def test_monotone_deaths_rest_on_returned_days_only(spark):
+    days = ["d2021_01_01", "d2021_01_02", "d2021_01_03", "d2021_01_04"]
+    columns = "uid string, province_state string, admin2 string, " + ", ".join(f"{d} bigint" for d in days)
+    cases = spark.createDataFrame([("1", "A", "x", 10, None, 12, 13)], columns)
+    # The 1 stands on a day without known cases, so it must not pull the 5 down.
+    deaths = spark.createDataFrame([("1", "A", "x", 5, 1, 6, None)], columns).selectExpr("*", "100 AS population")
+    rows = models.state_monotone_cases(cases, deaths).orderBy("date").collect()
+    assert [(r.fitted_cases, r.fitted_deaths) for r in rows] == [(10.0, 5.0), (12.0, 6.0), (13.0, None)]
+
+
+def test_ranks_of_large_negative_values(spark):
+    values = [-1_101_076.0, -1_100_919.0, -3.0, 0.0, 2.5, 2.5, 9e9]
+    rows = spark.createDataFrame([("a", v) for v in values] + [("a", None), (None, 1.0)], "k string, v double")
+    got = sorted((r.v, r.rank, r.ranked) for r in rank_within(rows, "k", "v").where("k = 'a'").collect())
+    assert got == [(v, 1 + sum(w > v for w in values), len(values)) for v in sorted(values)]
