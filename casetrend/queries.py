@@ -135,6 +135,10 @@ def county_death_rate_outliers(spark: SparkSession, base: str, radius_km: float
     return area_plans.county_death_rate_outliers(*_t(spark, base, "county_deaths"), radius_km, false_share)
 
 
+def county_outbreak_scan(spark: SparkSession, base: str, radius_km: float = 100, max_days: int = 28) -> DataFrame:
+    return area_plans.county_outbreak_scan(*_t(spark, base, "county_cases"), radius_km, max_days)
+
+
 # ------------------------------------------------------------ state series
 
 
