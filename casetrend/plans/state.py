@@ -150,7 +150,7 @@ def state_doubling_time(cases: DataFrame, deaths: DataFrame) -> DataFrame:
         & F.element_at(series, j + 1)["cases"].isNotNull()
         & (F.element_at(series, j + 1)["cases"] * 2 <= today),
     )
-    d0 = F.element_at(series, F.array_max(earlier) + 1)["date"]
+    d0 = F.when(F.size(earlier) > 0, F.element_at(series, F.array_max(earlier) + 1)["date"])
     out = per_state.select("state", "s", F.explode(F.sequence(F.lit(0), F.size("s") - 1)).alias("_i"))
     out = out.select(
         "state",
