@@ -3,8 +3,8 @@
 Parquet is the native layout: one dataset per table under a base folder.
 The CSV readers accept the files as publishers distribute them, with day
 columns headed ``M/D/YY``; they rename those headers to the ``dYYYY_MM_DD``
-form so every downstream operator sees one layout. No reader infers types
-with an extra pass over the data: the schema comes from the header line.
+form so every downstream operator sees one layout. No reader infers types:
+the schema comes from the header line.
 """
 
 from __future__ import annotations
@@ -52,6 +52,27 @@ def _day_header(text: str) -> str | None:
 _CSV = {"escape": '"', "multiLine": True}
 
 
+def _read_csv(spark: SparkSession, path: str, header: bool, schema: T.StructType | None = None) -> DataFrame:
+    """All fields as text, or of the types in ``schema``. Files are read in splits where they allow it.
+
+    A quoted field with a line break can only be told from the start of its
+    file, so a file that has one is read by one task. A first pass over the lines
+    finds these files: the line where such a field starts holds an odd number of
+    quotes.
+    """
+    schema = schema or spark.read.options(header=header, **_CSV).csv(path).schema
+
+    def rows(multi_line: bool) -> DataFrame:
+        return spark.read.schema(schema).options(header=header, **{**_CSV, "multiLine": multi_line}).csv(path)
+
+    odd = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    whole = [row[0] for row in odd.select("_metadata.file_path").distinct().collect()]
+    if not whole:
+        return rows(False)
+    among = F.col("_metadata.file_path").isin(whole)
+    return rows(True).where(among).unionAll(rows(False).where(~among))
+
+
 def _header(spark: SparkSession, path: str) -> list[str]:
     first = spark.read.options(header=False, **_CSV).csv(path).limit(1).collect()
     if not first:
@@ -90,7 +111,7 @@ def read_county_csv(
             name = _COUNTY_IDS[i] if i < len(_COUNTY_IDS) else f"extra_{i}"
             columns.append({"uid": "if(lower(_c0) = 'uid', 'uid', _c0)", "province_state": f"coalesce(_c{i}, '')"}.get(name, f"_c{i}") + f" AS {name}")
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
-    raw = spark.read.schema(schema).options(header=False, **_CSV).csv(path)
+    raw = _read_csv(spark, path, header=False, schema=schema)
     wrong = F.expr(f"filter(array({', '.join(counts)}), x -> trim(x) != '' AND try_cast(x AS INT) IS NULL)")
     fail = F.raise_error(F.concat(F.lit(f"{path}: uid "), F.coalesce("_c0", F.lit("")), F.lit(" has a count that is no whole number: "), F.array_join(wrong, ", ")))
     is_header = F.coalesce(F.lower("_c0") == "uid", F.lit(False))
@@ -119,13 +140,13 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
             if name == "country_region":
                 col = F.coalesce(col, F.lit(""))
             renames.append((col.try_cast("double") if name in ("lat", "lon") else col).alias(name))
-    raw = spark.read.schema(T.StructType(fields)).options(header=True, **_CSV).csv(path)
+    raw = _read_csv(spark, path, header=True, schema=T.StructType(fields))
     return raw.select(*renames)
 
 
 def read_observations_csv(spark: SparkSession, path: str) -> DataFrame:
     """Daily observation reports: every column kept as text, renamed to snake_case."""
-    raw = spark.read.options(header=True, **_CSV).csv(path)
+    raw = _read_csv(spark, path, header=True)
     names = {
         "sno": "sno",
         "entryno": "sno",

@@ -224,3 +224,25 @@ def test_ranks_within_a_key_that_holds_most_rows(spark):
     known = [r for r in rows if r[1] is not None]
     want = [(k, v, 1 + sum(q == k and w > v for q, w in known), sum(q == k for q, _ in known)) for k, v in known]
     assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+
+
+def test_files_without_line_breaks_in_fields_are_read_in_splits(spark, tmp_path):
+    folder = tmp_path / "observations"
+    folder.mkdir()
+    header = "SNo,ObservationDate,Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered\n"
+    line = '{},01/22/2020,"the ""Bay"", {}",US,1/22/20 17:00,{},0,0\n'
+    (folder / "long.csv").write_text(header + "".join(line.format(i, "west", i) for i in range(2000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = read_observations_csv(spark, str(folder))
+        assert rows.select(F.spark_partition_id()).distinct().count() > 1
+        assert {(r["sno"], r["province_state"], r["confirmed"]) for r in rows.collect()} == {(i, 'the "Bay", west', str(i)) for i in range(2000)}
+        # A file whose fields hold line breaks comes whole, and the other one still in splits.
+        (folder / "with breaks.csv").write_text(header + "".join(line.format(i, "north\n5,east", i) for i in range(2000, 2500)))
+        rows = read_observations_csv(spark, str(folder))
+        assert rows.select(F.spark_partition_id()).distinct().count() > 2
+        assert sorted(r["sno"] for r in rows.collect()) == list(range(2500))
+        assert rows.where(F.col("province_state") == 'the "Bay", north\n5,east').count() == 500
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
