@@ -99,3 +99,10 @@ def test_forecasts_are_compared_without_looking_ahead(spark):
     assert got["A"].compared_days == 56
     assert np.isclose(got["A"].forecast_error, np.mean(errors)) and np.isclose(got["A"].naive_error, np.mean(naive_errors))
     assert tuple(got["late"]) == ("late", 0, None, None)
+
+
+def test_forecast_follows_waves_better_than_a_naive_one(spark):
+    noise = np.random.default_rng(5).normal(1, 0.05, 300)
+    new = {"A": [int(v) for v in 500 * np.exp(1.2 * np.sin(np.arange(300) / 20)) * noise]}
+    row = models.state_case_forecast_backtest(*_tables(spark, new)).first()
+    assert row.forecast_error < 0.9 * row.naive_error
