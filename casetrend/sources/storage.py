@@ -10,13 +10,14 @@ storage rather than on one machine's local disk.
 from __future__ import annotations
 
 import posixpath
+import warnings
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, registering one if unset."""
+    """The session's shared checkpoint folder, registering one if unset; on a cluster that comes with a warning."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
@@ -26,6 +27,8 @@ def work_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     folder = posixpath.join(warehouse.rstrip("/"), "casetrend-checkpoints")
+    if not spark.sparkContext.master.startswith("local"):
+        warnings.warn(f"spark.checkpoint.dir is not set, so job state goes to {folder}, which all machines must share", stacklevel=2)
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
