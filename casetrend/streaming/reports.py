@@ -31,13 +31,17 @@ RAW_SCHEMA = (
 )
 
 
-def report_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """Daily reports as an unbounded stream of Parquet files under ``source``."""
-    return (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source)
-    )
+def report_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Daily reports as an unbounded stream of Parquet files under ``source``.
+
+    A micro-batch takes all files that have arrived, or ``files_per_trigger`` at
+    most. Each rewrites what it touches, so a limit makes a delivery of many
+    files cost as many rewrites.
+    """
+    stream = spark.readStream.schema(RAW_SCHEMA)
+    if files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(source)
 
 
 def _place_days(spark: SparkSession, root: str) -> StepTable:

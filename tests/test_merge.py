@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from casetrend.plans.incremental import daily_latest_merge
+from casetrend.plans.incremental import daily_latest_merge, place_day_table
 from casetrend.streaming import reports
 from casetrend.operators.merge import StepTable
 from casetrend.sources.storage import run_folder
@@ -76,3 +76,13 @@ def test_a_stream_whose_first_files_raise_no_alert_goes_on(spark, tmp_path):
         reports.run_report_stream(spark, reports.report_stream(spark, str(source)), root)
     assert [(r["province"], r["confirmed"]) for r in reports.delivered_alerts(spark, root).collect()] == [("Ohio", 2000)]
     assert reports.stream_country_daily_totals(spark, root).count() == 2
+
+
+def test_a_delivery_of_many_files_is_one_micro_batch(spark, tmp_path):
+    source, root = str(tmp_path / "in"), str(tmp_path / "state")
+    rows = [(n, "01/01/2021", f"place {n}", "US", "2021-01-02 00:00:00", "5", "1", "0") for n in range(4)]
+    for row in rows:
+        spark.createDataFrame([row], reports.RAW_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    reports.run_report_stream(spark, reports.report_stream(spark, source), root)
+    assert [entry["piece"] for entry in place_day_table(spark, f"{root}/place_day").entries()] == ["batch 0"]
+    assert [tuple(r)[2:] for r in reports.stream_country_daily_totals(spark, root).collect()] == [(4, 20, 4)]
