@@ -56,8 +56,12 @@ def place_day_table(spark: SparkSession, root: str) -> StepTable:
 
 
 def latest_of_batch(batch: DataFrame) -> DataFrame:
-    """The latest valid report per place and day within one batch of raw reports."""
-    return latest_per_place_day(daily_reports_typed(batch)).withColumn(MONTH, _month_of("obs_date"))
+    """The latest valid report per place and day within one batch of raw reports.
+
+    A batch may lie in a single file. It is dealt to all tasks first, since
+    parsing its text takes far longer than moving it.
+    """
+    return latest_per_place_day(daily_reports_typed(batch.repartition("sno"))).withColumn(MONTH, _month_of("obs_date"))
 
 
 def merge_latest(table: StepTable, piece: str, latest: DataFrame) -> list:

@@ -3,6 +3,8 @@
 import pytest
 
 from casetrend import queries
+from casetrend.plans.incremental import latest_of_batch
+from casetrend.sources.tables import read_table
 
 CORE = [
     "state_rates", "state_timeline", "country_cases_checkpoints", "fatality_ranking", "country_report",
@@ -52,3 +54,14 @@ def test_rates_as_of_scan_stops_at_the_latest_chosen_day(spark, data_dir):
     assert len(read) == 2
     for names in read:
         assert "d2020_11_02" in names and "d2020_11_03" not in names
+
+
+def _before_first_shuffle(df):
+    """The part of the plan that runs in the tasks that read the files."""
+    return _plan(df).rsplit("Exchange", 1)[1]
+
+
+def test_report_text_is_parsed_after_reports_are_dealt_to_all_tasks(spark, data_dir):
+    reports = read_table(spark, str(data_dir / "sf0.01"), "daily_reports")
+    for df in (latest_of_batch(reports),):
+        assert "regexp_extract" in _plan(df) and "regexp" not in _before_first_shuffle(df).lower()
