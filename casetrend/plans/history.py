@@ -62,10 +62,14 @@ def known_on(history: DataFrame, day: dt.date) -> DataFrame:
 
 
 def report_days(reports: DataFrame) -> DataFrame:
-    """Per place: the days for which it sent a valid report, as a sorted array (``days``)."""
-    valid = daily_reports_typed(reports).where("valid")
-    places = valid.groupBy(F.lower("country").alias("country_key"), F.lower("province").alias("province_key"))
-    return places.agg(F.array_sort(F.collect_set("obs_date")).alias("days"))
+    """Per place: the days for which it sent a valid report, as a sorted array (``days``).
+
+    The reports are dealt to all tasks before their text is parsed, as they may
+    lie in a single file.
+    """
+    typed = daily_reports_typed(reports.repartition("sno"))
+    places = typed.groupBy(F.lower("country").alias("country_key"), F.lower("province").alias("province_key"))
+    return places.agg(F.array_sort(F.collect_set(F.when(F.col("valid"), F.col("obs_date")))).alias("days")).where(F.size("days") > 0)
 
 
 def silences(places: DataFrame, silent_days: int = 14) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from casetrend import queries
+from casetrend.plans.history import report_days
 from casetrend.plans.incremental import latest_of_batch
 from casetrend.sources.tables import read_table
 
@@ -63,5 +64,5 @@ def _before_first_shuffle(df):
 
 def test_report_text_is_parsed_after_reports_are_dealt_to_all_tasks(spark, data_dir):
     reports = read_table(spark, str(data_dir / "sf0.01"), "daily_reports")
-    for df in (latest_of_batch(reports),):
+    for df in (latest_of_batch(reports), report_days(reports)):
         assert "regexp_extract" in _plan(df) and "regexp" not in _before_first_shuffle(df).lower()
