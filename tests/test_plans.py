@@ -66,3 +66,8 @@ def test_report_text_is_parsed_after_reports_are_dealt_to_all_tasks(spark, data_
     reports = read_table(spark, str(data_dir / "sf0.01"), "daily_reports")
     for df in (latest_of_batch(reports), report_days(reports)):
         assert "regexp_extract" in _plan(df) and "regexp" not in _before_first_shuffle(df).lower()
+
+
+def test_deduplication_holds_no_whole_file_in_one_task(spark, data_dir):
+    df = queries.daily_reports_dedup(spark, str(data_dir / "sf0.01"))
+    assert _plan(df).count("Exchange") == 1 and "Aggregate" not in _before_first_shuffle(df)
