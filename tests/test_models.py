@@ -255,3 +255,7 @@ def test_ranks_of_large_negative_values(spark):
     rows = spark.createDataFrame([("a", v) for v in values] + [("a", None), (None, 1.0)], "k string, v double")
     got = sorted((r.v, r.rank, r.ranked) for r in rank_within(rows, "k", "v").where("k = 'a'").collect())
     assert got == [(v, 1 + sum(w > v for w in values), len(values)) for v in sorted(values)]
+
+
+def test_clusters_do_not_compute_the_curves_again(spark, data_dir):
+    assert not queries.county_curve_clusters(spark, _base(data_dir)).inputFiles()
