@@ -259,3 +259,13 @@ def test_ranks_of_large_negative_values(spark):
 
 def test_clusters_do_not_compute_the_curves_again(spark, data_dir):
     assert not queries.county_curve_clusters(spark, _base(data_dir)).inputFiles()
+
+
+def test_equal_curves_rank_by_uid_across_tiles(spark):
+    columns = "uid string, province_state string, admin2 string, d2021_01_01 bigint, d2021_01_02 bigint"
+    uids = [f"{n:04d}" for n in range(models.TILE + 44)]
+    cases = spark.createDataFrame([(uid, "A", uid, 1, 2) for uid in uids], columns)
+    got = models.county_similarity_topk(cases, cases.selectExpr("*", "100 AS population"), k=2).collect()
+    assert {(r.uid, r.rank): r.other_uid for r in got} == {
+        (uid, rank): [u for u in uids[:3] if u != uid][rank - 1] for uid in uids for rank in (1, 2)
+    }

@@ -3,6 +3,7 @@
 import pytest
 
 from casetrend import queries
+from casetrend.operators.pairs import block_pairs
 from casetrend.plans.history import report_days
 from casetrend.plans.incremental import latest_of_batch
 from casetrend.sources.tables import read_table
@@ -71,3 +72,8 @@ def test_report_text_is_parsed_after_reports_are_dealt_to_all_tasks(spark, data_
 def test_deduplication_holds_no_whole_file_in_one_task(spark, data_dir):
     df = queries.daily_reports_dedup(spark, str(data_dir / "sf0.01"))
     assert _plan(df).count("Exchange") == 1 and "Aggregate" not in _before_first_shuffle(df)
+
+
+def test_block_pairs_read_their_rows_once(spark, data_dir):
+    counties = read_table(spark, str(data_dir / "sf0.01"), "county_cases").select("uid")
+    assert _plan(block_pairs(counties, "uid", 3)).count("FileScan") == 1
