@@ -46,13 +46,22 @@ def _latest_rule(rows: DataFrame) -> DataFrame:
     )
 
 
+PLACE_DAYS = f"country string, province string, obs_date date, sno bigint, last_update timestamp, confirmed bigint, deaths bigint, recovered bigint, {MONTH} int"
+
+
 def place_day_table(spark: SparkSession, root: str) -> StepTable:
     """The table of each place's latest report per day."""
-    schema = (
-        "country string, province string, obs_date date, sno bigint, last_update timestamp, "
-        f"confirmed bigint, deaths bigint, recovered bigint, {MONTH} int"
-    )
-    return StepTable(spark, root, schema, MONTH)
+    return StepTable(spark, root, PLACE_DAYS, MONTH)
+
+
+def place_day_versions(spark: SparkSession, root: str) -> StepTable:
+    """The latest reports per place and day of each batch by itself; ``latest_of_versions`` settles them."""
+    return StepTable(spark, root, PLACE_DAYS)
+
+
+def latest_of_versions(rows: DataFrame) -> DataFrame:
+    """Each place's latest report per day out of those that several batches brought."""
+    return _latest_rule(rows).select(*LATEST_COLUMNS)
 
 
 def latest_of_batch(batch: DataFrame) -> DataFrame:

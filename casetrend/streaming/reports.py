@@ -1,17 +1,18 @@
 """Structured Streaming over daily reports.
 
-Reports arrive as an unbounded stream of files. Each micro-batch is typed,
-reduced with the per-place-day rule and upserted into a month-partitioned
-place-day table through ``foreachBatch``. The stream's checkpoint records
-which input was consumed; the upsert is idempotent, so a micro-batch that
-Spark replays after a failure rewrites the same rows: a restart neither
-loses nor double counts reports, and late reports for old days simply
-update their day's partition. No watermark drops late data, and no
-per-key state grows in the state store: the table is the state.
-
-Derived views are computed from the maintained table on demand; the daily
-country totals additionally append a revision row for every (country, day)
-a micro-batch changed, and threshold alerts are delivered once per place.
+Reports arrive as an unbounded stream of files. Each micro-batch is typed and
+reduced with the per-place-day rule, and what is left is added to a table
+through ``foreachBatch``. The same rule, applied on reading, settles places and
+days that several micro-batches reported. So nothing that was written is
+written again, however many days a delivery concerns. The stream's checkpoint
+records which input was consumed, and a micro-batch that Spark replays after a
+failure replaces itself: a restart neither loses nor double counts reports. No
+watermark drops late data, and no per-key state grows in the state store: the
+table is the state.
+
+Derived views are computed from the maintained tables on demand. For the daily
+country totals, each micro-batch adds by how much it changed every (country,
+day), so that they are plain sums. Threshold alerts are delivered once per place.
 """
 
 from __future__ import annotations
@@ -22,8 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrend.operators.merge import StepTable, computed_once
-from casetrend.plans.daily import LATEST_COLUMNS
-from casetrend.plans.incremental import latest_of_batch, merge_latest, place_day_table
+from casetrend.plans.incremental import latest_of_batch, latest_of_versions, place_day_versions
 
 RAW_SCHEMA = (
     "sno bigint, observation_date string, province_state string, country_region string, "
@@ -35,8 +35,8 @@ def report_stream(spark: SparkSession, source: str, files_per_trigger: int | Non
     """Daily reports as an unbounded stream of Parquet files under ``source``.
 
     A micro-batch takes all files that have arrived, or ``files_per_trigger`` at
-    most. Each rewrites what it touches, so a limit makes a delivery of many
-    files cost as many rewrites.
+    most. Each looks up what is stored of its places, so a limit makes a delivery
+    of many files cost as many lookups.
     """
     stream = spark.readStream.schema(RAW_SCHEMA)
     if files_per_trigger is not None:
@@ -45,12 +45,12 @@ def report_stream(spark: SparkSession, source: str, files_per_trigger: int | Non
 
 
 def _place_days(spark: SparkSession, root: str) -> StepTable:
-    return place_day_table(spark, posixpath.join(root, "place_day"))
+    return place_day_versions(spark, posixpath.join(root, "place_day"))
 
 
-def _revisions(spark: SparkSession, root: str) -> StepTable:
-    schema = "country_key string, date date, places bigint, confirmed bigint, deaths bigint, _batch bigint"
-    return StepTable(spark, posixpath.join(root, "country_day_revisions"), schema)
+def _changes(spark: SparkSession, root: str) -> StepTable:
+    schema = "country_key string, date date, places bigint, confirmed bigint, deaths bigint"
+    return StepTable(spark, posixpath.join(root, "country_day_changes"), schema)
 
 
 def _alerts(spark: SparkSession, root: str) -> StepTable:
@@ -94,6 +94,22 @@ def threshold_alerts(place_day: DataFrame, threshold: int = 1000) -> DataFrame:
     )
 
 
+def settled(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per place and day in ``arrived``: its latest report now, and the counts of the one before (NULL if there was none)."""
+    place = F.xxhash64(F.lower("country"), F.lower("province"))
+    # One number per place that reported; a chance match only lets some more rows through.
+    known = stored.withColumn("_place", place).join(F.broadcast(arrived.select(place.alias("_place")).distinct()), "_place", "left_semi")
+    report = F.struct("last_update", "sno", "country", "province", "confirmed", "deaths")
+    both = arrived.withColumn("_new", F.lit(True)).unionByName(known.drop("_place").withColumn("_new", F.lit(False)))
+    found = both.groupBy(F.lower("country").alias("country_key"), F.lower("province").alias("_pk"), "obs_date").agg(
+        F.max(report).alias("now"), F.max(F.when(~F.col("_new"), report)).alias("before"), F.bool_or("_new").alias("_new")
+    )
+    return found.where("_new").select(
+        "country_key", "obs_date", "now.country", "now.province", "now.confirmed", "now.deaths",
+        F.col("before.confirmed").alias("old_confirmed"), F.col("before.deaths").alias("old_deaths"),
+    )
+
+
 def run_report_stream(
     spark: SparkSession,
     stream: DataFrame,
@@ -101,7 +117,7 @@ def run_report_stream(
     threshold: int = 1000,
     available_now: bool = True,
 ):
-    """Maintain the place-day table, revisions and alerts under ``root``.
+    """Maintain the place-day table, the changes of country totals and the alerts under ``root``.
 
     With ``available_now`` the query processes everything present and
     stops; otherwise it keeps running and the caller owns the query handle.
@@ -109,28 +125,25 @@ def run_report_stream(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session, piece, number = batch.sparkSession, f"batch {batch_id}", F.lit(batch_id).cast("bigint").alias("_batch")
-        table, revisions, alerts = (make(session, root) for make in (_place_days, _revisions, _alerts))
-        with computed_once(latest_of_batch(batch)) as latest:
-            months = merge_latest(table, piece, latest)
-            if not months:
-                return  # nothing valid arrived
-            # Every row the batch changed lies in the months it rewrote, so the
-            # derived steps read only those partitions, not the whole table.
-            current = table.read(months).select(*LATEST_COLUMNS)
-            # Revisions: current totals of every (country key, day) this batch touched.
-            touched = latest.select(F.lower("country").alias("country_key"), F.col("obs_date").alias("date")).distinct()
-            revised = country_day_totals(current).join(touched, ["country_key", "date"], "left_semi")
-            revisions.add(piece, revised.select("*", number))
+        table, changes, alerts = (make(session, root) for make in (_place_days, _changes, _alerts))
         if piece in alerts.done():
-            return  # delivered before a stop
-        # Alerts: places reaching the threshold that were never alerted in an
-        # earlier batch. Such a place had no row at the threshold before this
-        # batch (it would have been alerted then), so all its qualifying rows
-        # are in the months just rewritten and its first day is found there.
-        fresh = threshold_alerts(current, threshold)
-        given = alerts.read().select(F.lower("country").alias("_ck"), F.lower("province").alias("_pk"))
-        place = F.lower(fresh["country"]).eqNullSafe(given["_ck"]) & F.lower(fresh["province"]).eqNullSafe(given["_pk"])
-        alerts.add(piece, fresh.join(given, place, "left_anti").select("*", number))
+            return  # finished before a stop
+        if piece not in table.done():
+            table.add(piece, latest_of_batch(batch))
+        with computed_once(settled(table.read([piece]), table.read(list(table.done() - {piece})))) as current:
+            # Valid reports always have both counts, so sums of differences are exact.
+            gained = {"places": F.when(F.col("old_confirmed").isNull(), 1).otherwise(0)}
+            gained |= {c: F.col(c) - F.coalesce(f"old_{c}", F.lit(0)) for c in ("confirmed", "deaths")}
+            totals = current.groupBy("country_key", F.col("obs_date").alias("date")).agg(*[F.sum(value).alias(c) for c, value in gained.items()])
+            changes.add(piece, totals)
+            # Alerts: places reaching the threshold that were never alerted in an
+            # earlier batch. Such a place had no row at the threshold before this
+            # batch (it would have been alerted then), so all its qualifying rows
+            # are among those that the batch brought.
+            fresh = threshold_alerts(current, threshold)
+            given = alerts.read().select(F.lower("country").alias("_ck"), F.lower("province").alias("_pk"))
+            place = F.lower(fresh["country"]).eqNullSafe(given["_ck"]) & F.lower(fresh["province"]).eqNullSafe(given["_pk"])
+            alerts.add(piece, fresh.join(given, place, "left_anti").select("*", number))
 
     writer = (
         stream.writeStream.foreachBatch(step)
@@ -144,7 +157,7 @@ def run_report_stream(
 
 
 def _place_day_rows(spark: SparkSession, root: str) -> DataFrame:
-    return _place_days(spark, root).read().select(*LATEST_COLUMNS)
+    return latest_of_versions(_place_days(spark, root).read())
 
 
 def stream_country_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -152,17 +165,9 @@ def stream_country_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_country_daily_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Current totals: the latest revision of every (country key, day)."""
-    latest = _revisions(spark, root).read().groupBy("country_key", "date").agg(
-        F.max(F.struct("_batch", "places", "confirmed", "deaths")).alias("r")
-    )
-    return latest.select(
-        "country_key",
-        "date",
-        F.col("r.places").alias("places"),
-        F.col("r.confirmed").alias("confirmed"),
-        F.col("r.deaths").alias("deaths"),
-    )
+    """Current totals: the sum of all changes of every (country key, day)."""
+    sums = [F.sum(c).alias(c) for c in ("places", "confirmed", "deaths")]
+    return _changes(spark, root).read().groupBy("country_key", "date").agg(*sums)
 
 
 def delivered_alerts(spark: SparkSession, root: str) -> DataFrame:

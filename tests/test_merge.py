@@ -86,3 +86,16 @@ def test_a_delivery_of_many_files_is_one_micro_batch(spark, tmp_path):
     reports.run_report_stream(spark, reports.report_stream(spark, source), root)
     assert [entry["piece"] for entry in place_day_table(spark, f"{root}/place_day").entries()] == ["batch 0"]
     assert [tuple(r)[2:] for r in reports.stream_country_daily_totals(spark, root).collect()] == [(4, 20, 4)]
+
+
+def test_a_micro_batch_writes_only_what_it_brought(spark, tmp_path):
+    source, root = str(tmp_path / "in"), str(tmp_path / "state")
+    deliveries = [[(1, "Ohio", "03", "5"), (2, "Iowa", "03", "7")], [(3, "ohio", "04", "9"), (4, "Utah", "02", "1")], [(5, "Ohio", "02", "8")]]
+    for rows in deliveries:
+        rows = [(n, "01/02/2021", place, "US", f"2021-01-{day} 00:00:00", count, "1", "0") for n, place, day, count in rows]
+        spark.createDataFrame(rows, reports.RAW_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        reports.run_report_stream(spark, reports.report_stream(spark, source), root)
+    assert spark.read.parquet(f"{root}/place_day/data").count() == 5
+    # Ohio's second report replaced the first; its third came too late to count.
+    assert [tuple(r)[2:] for r in reports.stream_country_daily_totals(spark, root).collect()] == [(3, 17, 3)]
+    assert [tuple(r)[1:4] for r in reports.stream_country_latest(spark, root).collect()] == [(3, 17, 3)]
