@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetrend.functions.dates import date_columns
 from casetrend.operators.merge import StepTable, computed_once
 from casetrend.plans.county import county_series_long
 from casetrend.plans.daily import LATEST_COLUMNS, daily_reports_quarantine, daily_reports_typed, latest_per_place_day, timeline_rows
@@ -152,7 +153,12 @@ def county_series_merge(
     done = table.done()
     for step, (piece, (cases, deaths)) in enumerate(blocks.items(), start=1):
         if piece not in done:
+            days = [day for _, day in [*date_columns(cases), *date_columns(deaths)]]
+            months = sorted({f"{day:%Y%m}" for day in days})
             long = county_series_long(cases, deaths).withColumns({"_arrival": F.lit(step), MONTH: _month_of("date")})
-            with computed_once(long):
-                table.merge(piece, long, _series_rule)
+            stored, arriving = table.read(months), F.col("date").between(min(days), max(days))
+            # A block holds each county and day once. Only days that came before have to be matched with it.
+            if not stored.where(arriving).isEmpty():
+                long = _series_rule(long.unionByName(stored.where(arriving)))
+            table.add(piece, long.unionByName(stored.where(~arriving)), months)
     return table.read().select("uid", "state", "date", "cases", "deaths")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from casetrend.plans.incremental import daily_latest_merge, place_day_table
+from casetrend.plans.incremental import county_series_merge, daily_latest_merge, place_day_table
 from casetrend.streaming import reports
 from casetrend.operators.merge import StepTable
 from casetrend.sources.storage import run_folder
@@ -99,3 +99,13 @@ def test_a_micro_batch_writes_only_what_it_brought(spark, tmp_path):
     # Ohio's second report replaced the first; its third came too late to count.
     assert [tuple(r)[2:] for r in reports.stream_country_daily_totals(spark, root).collect()] == [(3, 17, 3)]
     assert [tuple(r)[1:4] for r in reports.stream_country_latest(spark, root).collect()] == [(3, 17, 3)]
+
+
+def test_blocks_of_days_meet_only_where_they_overlap(spark, tmp_path):
+    def block(days, *counts):
+        row = ("1", "A", "a", 10, *counts)
+        return (spark.createDataFrame([row], "uid string, province_state string, admin2 string, population int, " + ", ".join(f"d2021_01_{d:02d} int" for d in days)),) * 2
+
+    blocks = {"first": block([1, 2], 1, 2), "second": block([3, 4], 3, 4), "again": block([4, 5], 40, 50)}
+    got = county_series_merge(spark, blocks, str(tmp_path))
+    assert sorted((r.date.day, r.cases, r.deaths) for r in got.collect()) == [(1, 1, 1), (2, 2, 2), (3, 3, 3), (4, 40, 40), (5, 50, 50)]
