@@ -38,6 +38,9 @@ def test_update_times(spark):
         "2020-03-01T12:34:56": dt.datetime(2020, 3, 1, 12, 34, 56),
         "3/1/20 4:05": dt.datetime(2020, 3, 1, 4, 5),
         "3/1/2020 4:05": None,
+        "2021-02-29 12:34:56": None,
+        "2020-03-01T25:00:00": None,
+        "2020-03-01 12:34:56\n": None,
         "yesterday": None,
     }
     for text, want in cases.items():
@@ -47,4 +50,8 @@ def test_update_times(spark):
 def test_names(spark):
     assert _one(spark, clean_name, "  New   Place \t") == "New Place"
     assert _one(spark, clean_name, "   ") is None
+    for text in ("", "\n", None):
+        assert _one(spark, clean_name, text) is None
+    for text in ("New Place", " New Place", "New Place ", "New  Place", "New\tPlace", "New Place\n", "New \n Place"):
+        assert _one(spark, clean_name, text) == "New Place", text
     assert _one(spark, fold_name, " NEW  place") == "new place"
