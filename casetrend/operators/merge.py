@@ -29,18 +29,23 @@ class StepTable:
     its former self. With it, each piece brings new versions of the partitions
     that it touches, which replace the older versions. Superseded folders stay
     on disk, so that running readers are not disturbed.
+
+    The log is read once, when it is first needed. To see what another writer
+    has added since, make a new StepTable.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str | StructType, partition: str | None = None):
         self.spark, self.partition = spark, partition
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.data, self.log = posixpath.join(root, "data"), posixpath.join(root, "log")
+        self.known: list[Row] | None = None
 
     def entries(self) -> list[Row]:
         """The log, oldest entry first: one small row per piece."""
-        if not file_exists(self.spark, self.log):
-            return []
-        return self.spark.read.schema(LOG).parquet(self.log).orderBy("number").collect()
+        if self.known is None:
+            found = self.spark.read.schema(LOG).parquet(self.log).collect() if file_exists(self.spark, self.log) else []
+            self.known = sorted(found, key=lambda entry: entry["number"])
+        return self.known
 
     def done(self) -> set[str]:
         return {entry["piece"] for entry in self.entries()}
@@ -67,9 +72,11 @@ class StepTable:
             rows.hint("rebalance", F.col(self.partition)).write.partitionBy(self.partition).parquet(target)
         else:
             rows.write.parquet(target)
-        names = F.array(*[F.lit(part) for part in ([piece] if parts is None else parts)]).cast("array<string>")
+        parts = [piece] if parts is None else parts
+        names = F.array(*[F.lit(part) for part in parts]).cast("array<string>")
         entry = self.spark.range(0, 1, 1, 1).select(F.lit(number).cast("bigint").alias("number"), F.lit(piece).alias("piece"), F.lit(folder).alias("folder"), names.alias("parts"))
         entry.write.mode("append").parquet(self.log)
+        self.known = [*self.entries(), Row(number=number, piece=piece, folder=folder, parts=parts)]
 
     def merge(self, piece: str, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list:
         """Upsert ``incoming`` and return the partitions that it touched, as text.

@@ -1,5 +1,8 @@
 """Partition-wise upserts: only the partitions a batch touches are read and rewritten."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from casetrend.plans.incremental import county_series_merge, daily_latest_merge, place_day_table
@@ -109,3 +112,23 @@ def test_blocks_of_days_meet_only_where_they_overlap(spark, tmp_path):
     blocks = {"first": block([1, 2], 1, 2), "second": block([3, 4], 3, 4), "again": block([4, 5], 40, 50)}
     got = county_series_merge(spark, blocks, str(tmp_path))
     assert sorted((r.date.day, r.cases, r.deaths) for r in got.collect()) == [(1, 1, 1), (2, 2, 2), (3, 3, 3), (4, 40, 40), (5, 50, 50)]
+
+
+def test_a_micro_batch_reads_stored_reports_of_its_days_only(spark, tmp_path):
+    schema = "country string, province string, obs_date date, last_update timestamp, sno bigint, confirmed bigint, deaths bigint"
+    day, hour = dt.date(2020, 5, 1), dt.datetime(2020, 5, 2, 8)
+    old = [("US", "Ohio", day, hour, 1, 10, 1), ("US", "Ohio", dt.date(2020, 3, 1), hour, 2, 3, 0), ("US", "Utah", day, hour, 3, 5, 0)]
+    spark.createDataFrame(old, schema).write.parquet(str(tmp_path / "stored"))
+    arrived = spark.createDataFrame([("us", "Ohio", day, hour, 9, 12, 1)], schema)
+    found = reports.settled(arrived, spark.read.parquet(str(tmp_path / "stored")))
+    assert [(r["obs_date"], r["confirmed"], r["old_confirmed"]) for r in found.collect()] == [(day, 12, 10)]
+    assert "GreaterThanOrEqual(obs_date,2020-05-01)" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_step_table_reads_its_log_once(spark, tmp_path, monkeypatch):
+    table = StepTable(spark, str(tmp_path), SCHEMA)
+    table.add("a", spark.createDataFrame([(1, 1, 1)], SCHEMA))
+    written = StepTable(spark, str(tmp_path), SCHEMA).entries()
+    monkeypatch.setattr("casetrend.operators.merge.file_exists", lambda *_: pytest.fail("the log was looked up again"))
+    assert table.entries() == written and table.done() == {"a"}
+    assert _rows(table.read()) == {(1, 1, 1)}
