@@ -172,6 +172,15 @@ def test_repeated_lines_equal_brute_force(spark):
         assert got[i] == "\n".join(left)
 
 
+def test_only_places_that_may_hold_a_segment_are_sent_on(spark):
+    texts = [(i, prose(i, 14)) for i in range(300)]
+    lines = spark.createDataFrame(texts, "id bigint, line string").select("id", F.length("line").alias("n"), F.encode("line", "UTF-32").alias("code"))
+    places, segments = line_dedup.asked(lines, "true"), line_dedup.indexed(lines, "true").select("bucket")
+    sent = line_dedup.among(places, segments, 3300)
+    assert places.join(segments, "bucket", "left_semi").select(sent.columns).exceptAll(sent).isEmpty()
+    assert sent.count() * 20 < places.count()
+
+
 def test_a_line_with_another_date_or_word_is_a_repeat(spark):
     texts = ["Posted on 12 March 2019 by the editors of the river news page", "Posted on 27 April 2019 by the editors of the river news page", "Posted on 12 March 2019 by the friends of the old stone mill"]
     assert [r["text"] for r in line_dedup.remove_repeated(documents(spark, texts)).orderBy("doc_id").collect()] == [texts[0], "", texts[2]]
