Shuffle the rows of a merge once instead of twice

Symptom: daily_latest_merge shuffled the stored and the new reports of a batch twice, once to find the latest per place and day, and once more to write few files per month.
Evidence: Over 0.05 GB of reports in ten batches, 1553 MB were shuffled, most of it in these two steps.
Fix: Rows are dealt once, by ranges of month, place and day. That suits both the grouping and the write, and spares a sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2748 -> 2696 s, shuffle 19.94 -> 8.73 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 9.57 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 13012 -> 11436 s, shuffle 127.04 -> 52.96 GB, spill 0.28 -> 0.00 GB, read 39.11 -> 59.01 GB, longest task 31 -> 35 s, peak JVM execution memory of a task 872 -> 470 MB; with hot keys, at 1 GB of input CPU 2472 -> 2608 s, shuffle 19.73 -> 8.62 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 9.50 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 369 -> 436 MB.

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,13 +63,17 @@ class StepTable:
             rows = rows.where(F.concat_ws("/", "version", F.col(self.partition).cast("string")).isin(current))
         return rows.select(self.schema.names)
 
-    def add(self, piece: str, rows: DataFrame, parts: list | None = None) -> None:
-        """Write ``rows`` as one piece; ``parts`` lists the partitions that it replaces."""
+    def add(self, piece: str, rows: DataFrame, parts: list | None = None, dealt: bool = False) -> None:
+        """Write ``rows`` as one piece; ``parts`` lists the partitions that it replaces.
+
+        ``dealt`` says that each task already holds rows of few partitions.
+        """
         folder, number = uuid.uuid4().hex, len(self.entries())
         target = posixpath.join(self.data, f"version={folder}")
         if self.partition:
             # Few files per partition, and several tasks for a large one.
-            rows.hint("rebalance", F.col(self.partition)).write.partitionBy(self.partition).parquet(target)
+            rows = rows if dealt else rows.hint("rebalance", F.col(self.partition))
+            rows.write.partitionBy(self.partition).parquet(target)
         else:
             rows.write.parquet(target)
         parts = [piece] if parts is None else parts
@@ -78,15 +82,21 @@ class StepTable:
         entry.write.mode("append").parquet(self.log)
         self.known = [*self.entries(), Row(number=number, piece=piece, folder=folder, parts=parts)]
 
-    def merge(self, piece: str, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list:
+    def merge(self, piece: str, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame], keys: list[Column] | None = None) -> list:
         """Upsert ``incoming`` and return the partitions that it touched, as text.
 
         ``combine`` maps the current rows of these partitions and the incoming
         ones to the merged rows. The list is as short as the table has
         partitions, and lets the scan read no others.
+
+        If ``combine`` groups by the partition and ``keys``, name them. Rows are then
+        dealt in that order, and one shuffle serves both to group and to write them.
         """
         parts = [row[0] for row in incoming.select(F.col(self.partition).cast("string")).distinct().collect()]
-        self.add(piece, combine(self.read(parts).unionByName(incoming)), parts)
+        rows = self.read(parts).unionByName(incoming)
+        if keys:
+            rows = rows.repartitionByRange(self.partition, *keys)
+        self.add(piece, combine(rows), parts, dealt=bool(keys))
         return parts
 
 

@@ -26,14 +26,17 @@ def _month_of(col: str) -> F.Column:
     return (F.year(col) * 100 + F.month(col)).cast("int")
 
 
+def _place_day() -> list[F.Column]:
+    """What tells apart the rows of one month: place key and day."""
+    return [F.lower("country"), F.lower("province"), F.col("obs_date")]
+
+
 def _latest_rule(rows: DataFrame) -> DataFrame:
     """The per-place-day rule over already-typed latest rows (idempotent)."""
     best = F.max(
         F.struct("last_update", "sno", "country", "province", "confirmed", "deaths", "recovered")
     ).alias("r")
-    out = rows.groupBy(
-        F.lower("country").alias("_ck"), F.lower("province").alias("_pk"), "obs_date", MONTH
-    ).agg(best)
+    out = rows.groupBy(MONTH, *_place_day()).agg(best)
     return out.select(
         F.col("r.country").alias("country"),
         F.col("r.province").alias("province"),
@@ -76,7 +79,7 @@ def latest_of_batch(batch: DataFrame) -> DataFrame:
 
 def merge_latest(table: StepTable, piece: str, latest: DataFrame) -> list:
     """Upsert a batch's latest reports; returns the months (``yyyymm``) that they touch."""
-    return table.merge(piece, latest, _latest_rule)
+    return table.merge(piece, latest, _latest_rule, _place_day())
 
 
 def daily_latest_merge(spark: SparkSession, batches: Mapping[str, DataFrame], root: str) -> DataFrame:

@@ -3,9 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from casetrend.plans.incremental import county_series_merge, daily_latest_merge, place_day_table
+from casetrend.plans.incremental import PLACE_DAYS, county_series_merge, daily_latest_merge, merge_latest, place_day_table
 from casetrend.streaming import reports
 from casetrend.operators.merge import StepTable
 from casetrend.sources.storage import run_folder
@@ -71,6 +72,25 @@ def test_an_empty_first_batch_leaves_a_table_that_later_ones_fill(spark, tmp_pat
     assert [r["confirmed"] for r in daily_latest_merge(spark, batches, str(tmp_path / "a")).collect()] == [5]
 
 
+def test_a_merge_shuffles_stored_and_new_reports_once(spark, tmp_path, monkeypatch):
+    def row(place, day, sno, hour, count):
+        return ("US", place, dt.date(2020, 5, day), sno, hour and dt.datetime(2020, 5, 9, hour), count, 0, None, 202005)
+
+    table, plans, write = place_day_table(spark, str(tmp_path)), [], DataFrameWriter.parquet
+
+    def noted(writer, path, *options, **more):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path, *options, **more)
+
+    merge_latest(table, "a", spark.createDataFrame([row("Ohio", 1, 1, 8, 10), row(None, 1, 2, None, 5), row("Iowa", 2, 3, 8, 7)], PLACE_DAYS))
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    # Ohio is corrected under another spelling, no name at all is a place of its own, and Iowa's report comes too late to count.
+    second = [row("OHIO", 1, 4, 9, 11), row(None, 1, 5, None, 6), row("", 1, 6, 8, 1), row("Iowa", 2, 7, 7, 9)]
+    merge_latest(table, "b", spark.createDataFrame(second, PLACE_DAYS))
+    assert plans[0].count("Exchange") == 1
+    assert {(r["province"], r["sno"], r["confirmed"]) for r in table.read().collect()} == {("OHIO", 4, 11), (None, 5, 6), ("", 6, 1), ("Iowa", 3, 7)}
+
+
 def test_a_stream_whose_first_files_raise_no_alert_goes_on(spark, tmp_path):
     source, root = tmp_path / "in", str(tmp_path / "state")
     for n, confirmed in enumerate(["5", "2000"]):
