@@ -31,12 +31,12 @@ def _place_day() -> list[F.Column]:
     return [F.lower("country"), F.lower("province"), F.col("obs_date")]
 
 
-def _latest_rule(rows: DataFrame) -> DataFrame:
-    """The per-place-day rule over already-typed latest rows (idempotent)."""
+def _latest_rule(rows: DataFrame, keys: list) -> DataFrame:
+    """The per-place-day rule over already-typed latest rows (idempotent). Rows are sorted by ``keys`` in their order."""
     best = F.max(
         F.struct("last_update", "sno", "country", "province", "confirmed", "deaths", "recovered")
     ).alias("r")
-    out = rows.groupBy(MONTH, *_place_day()).agg(best)
+    out = rows.groupBy(*keys).agg(best)
     return out.select(
         F.col("r.country").alias("country"),
         F.col("r.province").alias("province"),
@@ -64,8 +64,12 @@ def place_day_versions(spark: SparkSession, root: str) -> StepTable:
 
 
 def latest_of_versions(rows: DataFrame) -> DataFrame:
-    """Each place's latest report per day out of those that several batches brought."""
-    return _latest_rule(rows).select(*LATEST_COLUMNS)
+    """Each place's latest report per day out of those that several batches brought.
+
+    Within one batch no place has two reports of a day. So rows are dealt as they
+    are, instead of sorted and grouped before the shuffle as well.
+    """
+    return _latest_rule(rows.repartition(*_place_day()), [*_place_day(), MONTH]).select(*LATEST_COLUMNS)
 
 
 def latest_of_batch(batch: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def latest_of_batch(batch: DataFrame) -> DataFrame:
 
 def merge_latest(table: StepTable, piece: str, latest: DataFrame) -> list:
     """Upsert a batch's latest reports; returns the months (``yyyymm``) that they touch."""
-    return table.merge(piece, latest, _latest_rule, _place_day())
+    return table.merge(piece, latest, lambda rows: _latest_rule(rows, [MONTH, *_place_day()]), _place_day())
 
 
 def daily_latest_merge(spark: SparkSession, batches: Mapping[str, DataFrame], root: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from casetrend.plans.incremental import PLACE_DAYS, county_series_merge, daily_latest_merge, merge_latest, place_day_table
+from casetrend.plans.incremental import PLACE_DAYS, county_series_merge, daily_latest_merge, latest_of_versions, merge_latest, place_day_table
 from casetrend.streaming import reports
 from casetrend.operators.merge import StepTable
 from casetrend.sources.storage import run_folder
@@ -145,6 +145,19 @@ def test_a_micro_batch_reads_stored_reports_of_its_days_only(spark, tmp_path):
     assert "GreaterThanOrEqual(obs_date,2020-05-01)" in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_stored_reports_are_settled_after_one_shuffle_of_plain_rows(spark, tmp_path):
+    def row(place, sno, hour, count):
+        return ("US", place, dt.date(2020, 5, 1), sno, hour and dt.datetime(2020, 5, 9, hour), count, 0, None, 202005)
+
+    batches = [row("Ohio", 1, 8, 10), row(None, 2, None, 5)], [row("OHIO", 3, 9, 11), row(None, 4, None, 6), row("", 5, 7, 1)], [row("ohio", 6, 7, 12)]
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, PLACE_DAYS).write.parquet(str(tmp_path / str(n)))
+    found = latest_of_versions(spark.read.parquet(*[str(tmp_path / str(n)) for n in range(3)]))
+    before, after = found._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "Aggregate" in before and "Aggregate" not in after and "Sort" not in after
+    assert {(r["province"], r["sno"], r["confirmed"]) for r in found.collect()} == {("OHIO", 3, 11), (None, 4, 6), ("", 5, 1)}
+
+
 def test_a_step_table_reads_its_log_once(spark, tmp_path, monkeypatch):
     table = StepTable(spark, str(tmp_path), SCHEMA)
     table.add("a", spark.createDataFrame([(1, 1, 1)], SCHEMA))
