@@ -94,16 +94,21 @@ def threshold_alerts(place_day: DataFrame, threshold: int = 1000) -> DataFrame:
     )
 
 
+def of_reported_months(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The rows of ``stored`` whose place and month ``arrived`` has reports of."""
+    place_month = F.xxhash64(F.lower("country"), F.lower("province"), F.trunc("obs_date", "month"))
+    # One number per place and month; a chance match only lets some more rows through.
+    reported = F.broadcast(arrived.select(place_month.alias("_reported")).distinct())
+    return stored.withColumn("_reported", place_month).join(reported, "_reported", "left_semi").drop("_reported")
+
+
 def settled(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """Per place and day in ``arrived``: its latest report now, and the counts of the one before (NULL if there was none)."""
     # A delivery mostly concerns a short time, and files that hold none of its days are not read.
     first, last = arrived.agg(F.min("obs_date"), F.max("obs_date")).first()
-    place = F.xxhash64(F.lower("country"), F.lower("province"))
-    # One number per place that reported; a chance match only lets some more rows through.
-    places = F.broadcast(arrived.select(place.alias("_place")).distinct())
-    known = stored.where(F.col("obs_date").between(first, last)).withColumn("_place", place).join(places, "_place", "left_semi")
+    known = of_reported_months(stored.where(F.col("obs_date").between(first, last)), arrived)
     report = F.struct("last_update", "sno", "country", "province", "confirmed", "deaths")
-    both = arrived.withColumn("_new", F.lit(True)).unionByName(known.drop("_place").withColumn("_new", F.lit(False)))
+    both = arrived.withColumn("_new", F.lit(True)).unionByName(known.withColumn("_new", F.lit(False)))
     found = both.groupBy(F.lower("country").alias("country_key"), F.lower("province").alias("_pk"), "obs_date").agg(
         F.max(report).alias("now"), F.max(F.when(~F.col("_new"), report)).alias("before"), F.bool_or("_new").alias("_new")
     )

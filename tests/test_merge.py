@@ -145,6 +145,14 @@ def test_a_micro_batch_reads_stored_reports_of_its_days_only(spark, tmp_path):
     assert "GreaterThanOrEqual(obs_date,2020-05-01)" in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_micro_batch_looks_up_only_the_months_that_a_place_reported(spark):
+    schema = "country string, province string, obs_date date"
+    arrived = spark.createDataFrame([("US", "Ohio", dt.date(2020, 3, 5)), ("US", "Ohio", dt.date(2020, 5, 5)), ("US", None, dt.date(2020, 4, 5))], schema)
+    stored = [("us", "OHIO", dt.date(2020, 3, 1)), ("US", "Ohio", dt.date(2020, 4, 5)), ("US", None, dt.date(2020, 4, 9)), ("US", None, dt.date(2020, 5, 5))]
+    found = reports.of_reported_months(spark.createDataFrame(stored, schema), arrived)
+    assert _rows(found) == {stored[0], stored[2]}
+
+
 def test_stored_reports_are_settled_after_one_shuffle_of_plain_rows(spark, tmp_path):
     def row(place, sno, hour, count):
         return ("US", place, dt.date(2020, 5, 1), sno, hour and dt.datetime(2020, 5, 9, hour), count, 0, None, 202005)
